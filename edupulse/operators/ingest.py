@@ -14,10 +14,10 @@ Items are judged in arrival order (landing_id, then array position):
 
 Steps 5-7 depend on which earlier items were accepted, i.e. they form a greedy
 matching between ids and fingerprints in arrival order. `resolve_acceptance`
-computes it exactly with rounds of window passes: an item that comes first
-among the still-open items of both its fingerprint and its id is accepted, and
-open items sharing a fingerprint or id with it are then decided. Round one
-covers all items; later rounds only the few items in conflict chains.
+computes it exactly in rounds: an item that comes first among the still-open
+items of both its fingerprint and its id is accepted, and open items sharing
+a fingerprint or id with it are then decided. Round one covers all items;
+later rounds only the few items in conflict chains.
 Everything here runs on narrow (key, fingerprint, id) columns; the statement
 payload is joined back once at the end.
 """
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupulse.functions.columns import TIMESTAMP_FORM, fingerprint
@@ -92,9 +92,16 @@ def parsed_items(landing: DataFrame) -> DataFrame:
     })
 
 
+def arrival_order() -> Column:
+    """Arrival order of an item as one decimal (landing_id, then position), so
+    group minima run as hash aggregates."""
+    return (F.col("landing_id").cast("decimal(38,0)") * F.lit(10 ** 12).cast("decimal(38,0)")
+            + F.col("position").cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def batch_summary(narrow: DataFrame) -> DataFrame:
     """Per batch_id: item count and the server/school of its first item."""
-    order = F.struct("landing_id", "position")
+    order = arrival_order()
     return narrow.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("batch_items"),
         F.min_by(F.struct(F.col("_first_server").alias("s"), F.col("_first_school").alias("c")),
@@ -111,8 +118,12 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
     placeholder when the item has none). prior: fp, clash_key of statements
     accepted before these candidates (or None).
     Returns landing_id, position, outcome, reason.
+
+    Each round works with group minima (partially aggregated, so a
+    fingerprint copied millions of times costs no single task more than its
+    share) and joins; the adaptive planner splits skewed join keys.
     """
-    c = cands.withColumn("seq", F.struct("landing_id", "position"))
+    c = cands.withColumn("seq", arrival_order())
     if prior is not None:
         prior_fp = prior.select("fp").distinct().withColumn("_prior_fp", F.lit(True))
         prior_id = prior.select("clash_key").distinct().withColumn("_prior_id", F.lit(True))
@@ -127,21 +138,16 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
         open_ = c
     open_ = open_.select("seq", "fp", "clash_key")
 
-    by_fp = Window.partitionBy("fp")
-    by_id = Window.partitionBy("clash_key")
     accepted_rounds: list[DataFrame] = []
     while True:
-        r = (open_
-             .withColumn("_min_fp", F.min("seq").over(by_fp))
-             .withColumn("_min_id", F.min("seq").over(by_id))
-             .withColumn("_acc", (F.col("seq") == F.col("_min_fp")) & (F.col("seq") == F.col("_min_id")))
-             .withColumn("_id_taken", F.max("_acc").over(by_id))
-             .withColumn("_fp_taken", F.max("_acc").over(by_fp))
-             .select("seq", "fp", "clash_key", "_acc",
-                     (~F.col("_acc") & ~F.col("_id_taken") & ~F.col("_fp_taken")).alias("_open")))
-        r = materialize(r)
-        accepted_rounds.append(r.where("_acc").select("seq", "fp"))
-        open_ = r.where("_open").select("seq", "fp", "clash_key")
+        first_of_fp = open_.groupBy("fp").agg(F.min("seq").alias("seq"))
+        first_of_id = open_.groupBy("clash_key").agg(F.min("seq").alias("seq"))
+        # An item first among the open items of both its fingerprint and its id.
+        won = materialize(first_of_fp.join(first_of_id, "seq").select("seq", "fp", "clash_key"))
+        accepted_rounds.append(won.select("seq", "fp"))
+        open_ = (open_.join(won.select("fp"), "fp", "left_anti")
+                 .join(won.select("clash_key"), "clash_key", "left_anti"))
+        open_ = materialize(open_)
         if open_.isEmpty():
             break
 
