@@ -391,3 +391,41 @@ def fact_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Accepted typed fact records per endpoint."""
     judged = facts.judge_posts(load_tables(spark, data_dir).fact_posts)
     return {e: facts.fact_rows(judged, e) for e in facts.SPECS}
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, data_dir: str, **options):
+    import os
+    import uuid
+
+    from edupulse.session import checkpoint_dir
+    from edupulse.streaming.ingest import run_available
+
+    # Stream state goes to the cluster's shared checkpoint folder, else under
+    # the shared warehouse folder.
+    base = checkpoint_dir(spark) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "edupulse-streams")
+    run = os.path.join(base, "edupulse-stream-" + uuid.uuid4().hex)
+    return run_available(spark, data_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+                         file_glob="statement_landing*", refresh_seconds=0.0, **options)
+
+
+def statement_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table ingested as a stream; the final accepted log."""
+    job = _stream_run(spark, data_dir)
+    return job.table("accepted").select(*ACCEPTED_COLUMNS)
+
+
+def incremental_school_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """School daily summary maintained from the statement stream."""
+    job = _stream_run(spark, data_dir, maintain_summary=True)
+    return job.table("school_daily_summary").select(
+        "school_id", "summary_date", "active_students", "total_sessions", "total_learning_minutes",
+        "offline_sessions", "students_used_ai", "students_accessed_content")
+
+
+def session_durations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learning-session durations maintained from the statement stream."""
+    job = _stream_run(spark, data_dir, maintain_sessions=True)
+    return job.table("session_durations").drop("bucket")
