@@ -290,3 +290,18 @@ def platform_availability(sync_log: DataFrame, target_pct: float = 95.0) -> Data
         "school_id", "sync_date", "total_syncs", "successful_syncs",
         C.pct("successful_syncs", "total_syncs").alias("sync_health_pct"),
         F.when(exact >= target_pct, F.lit("ok")).otherwise(F.lit("below_target")).alias("sync_status"))
+
+
+# Reference SQL (DuckDB, tables as views) stating the sync-health rollup.
+PLATFORM_AVAILABILITY_SQL = """
+SELECT school_id,
+       CAST(synced_at AT TIME ZONE 'UTC' AS DATE) AS sync_date,
+       COUNT(*) AS total_syncs,
+       COUNT(*) FILTER (WHERE status = 'ok') AS successful_syncs,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE status = 'ok') AS DECIMAL(38,10)) * 100 / COUNT(*), 2) AS DOUBLE)
+           AS sync_health_pct,
+       CASE WHEN COUNT(*) FILTER (WHERE status = 'ok') * 100.0 / COUNT(*) >= 95 THEN 'ok'
+            ELSE 'below_target' END AS sync_status
+FROM sync_log
+GROUP BY 1, 2
+"""

@@ -166,3 +166,40 @@ def active_dimension_listing(regions: DataFrame, providers: DataFrame, schools:
     ]
     u = reduce(lambda a, b: a.unionByName(b), parts)
     return u.orderBy("dimension", F.asc_nulls_last("name"), "id")
+
+
+# Reference SQL (DuckDB) of the stale-school alert for 2025-06-30 and 3 days.
+STALE_SCHOOLS_SQL = """
+SELECT school_id, school_name, last_sync_date, 'stale_school' AS type, 'warning' AS level,
+       school_name || ' has not synced in over 3 days' AS message
+FROM schools
+WHERE is_active AND last_sync_date IS NOT NULL AND last_sync_date < DATE '2025-06-30' - INTERVAL 3 DAY
+"""
+
+# Reference SQL (DuckDB) of the latest sync per school.
+LATEST_SYNC_PER_SCHOOL_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY school_id ORDER BY synced_at DESC, sync_id DESC) AS rn
+  FROM sync_log
+)
+SELECT s.school_id,
+       CASE WHEN r.sync_id IS NULL THEN 'no_sync_found' ELSE r.status END AS status,
+       r.synced_at AS last_synced_at, r.statements_received, r.statements_inserted
+FROM schools s LEFT JOIN ranked r ON r.school_id = s.school_id AND r.rn = 1
+"""
+
+# Reference SQL (DuckDB) of the backlog tier as of 2025-06-30 00:00 UTC.
+SYNC_BACKLOG_TIER_SQL = """
+WITH ok AS (SELECT school_id, MAX(synced_at) AS last_ok_sync FROM sync_log WHERE status = 'ok' GROUP BY 1),
+d AS (
+  SELECT s.school_id, ok.last_ok_sync,
+         CAST(FLOOR((EPOCH_US(TIMESTAMPTZ '2025-06-30 00:00:00+00') - EPOCH_US(ok.last_ok_sync)) / 86400000000.0)
+              AS BIGINT) AS days_since_sync
+  FROM schools s LEFT JOIN ok ON ok.school_id = s.school_id
+)
+SELECT school_id, last_ok_sync, days_since_sync,
+       CASE WHEN last_ok_sync IS NULL THEN 'unknown' WHEN days_since_sync >= 15 THEN 'high'
+            WHEN days_since_sync >= 7 THEN 'medium' WHEN days_since_sync >= 3 THEN 'low' ELSE 'none' END
+           AS backlog_tier
+FROM d
+"""

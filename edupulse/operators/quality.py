@@ -106,3 +106,11 @@ def statement_domain_checks(content: DataFrame, assessments: DataFrame, ai: Data
     return _union([check(content, "completion_status", COMPLETION_STATUSES),
                    check(assessments, "completion_status", COMPLETION_STATUSES),
                    check(ai, "query_type", QUERY_TYPES)])
+
+
+# Reference SQL (DuckDB) of the sync-status data test.
+INVALID_SYNC_STATUS_SQL = """
+SELECT sync_id, school_id, status, synced_at
+FROM sync_log
+WHERE status IS NOT NULL AND status NOT IN ('ok', 'failed', 'partial')
+"""

@@ -116,3 +116,14 @@ def empty_settings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "setting_key string, setting_scope string, setting_value string, "
             "description string, updated_at timestamp")
+
+
+# Reference SQL (DuckDB) of the current settings (latest change wins).
+SETTINGS_CURRENT_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY setting_key, setting_scope
+                               ORDER BY updated_at DESC, setting_value DESC) AS rn
+  FROM settings
+)
+SELECT setting_key, setting_scope, setting_value, description, updated_at FROM ranked WHERE rn = 1
+"""

@@ -7,12 +7,16 @@ operators accept any value.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from edupulse.operators import analytics, facts, imports, ops, quality, validation
 from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
 from edupulse.plans.models import Models
+from edupulse.session import checkpoint_dir
 from edupulse.sources.tables import load_tables
 
 
@@ -395,18 +399,18 @@ def fact_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 # --- streaming -------------------------------------------------------------------
 
-def _stream_run(spark: SparkSession, data_dir: str, **options):
-    import os
-    import uuid
+def output_folder(spark: SparkSession, prefix: str) -> str:
+    """A new folder for a job's written output: under the cluster's shared
+    checkpoint folder, else under the shared warehouse folder."""
+    base = checkpoint_dir(spark) or os.path.join(
+        spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "edupulse-output")
+    return os.path.join(base, prefix + "-" + uuid.uuid4().hex)
+
 
-    from edupulse.session import checkpoint_dir
+def _stream_run(spark: SparkSession, data_dir: str, **options):
     from edupulse.streaming.ingest import run_available
 
-    # Stream state goes to the cluster's shared checkpoint folder, else under
-    # the shared warehouse folder.
-    base = checkpoint_dir(spark) or os.path.join(
-        spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "edupulse-streams")
-    run = os.path.join(base, "edupulse-stream-" + uuid.uuid4().hex)
+    run = output_folder(spark, "edupulse-stream")
     return run_available(spark, data_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"),
                          file_glob="statement_landing*", refresh_seconds=0.0, **options)
 
@@ -429,3 +433,37 @@ def session_durations_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learning-session durations maintained from the statement stream."""
     job = _stream_run(spark, data_dir, maintain_sessions=True)
     return job.table("session_durations").drop("bucket")
+
+
+# --- export, assembly, indices, refresh ------------------------------------------
+
+def raw_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing rows received 2025-03-01..2025-03-31 written as one CSV file
+    with a header; returns the rows the file holds."""
+    from edupulse.operators.export import export_landing_csv
+    out = output_folder(spark, "edupulse-export")
+    return export_landing_csv(load_tables(spark, data_dir).statement_landing, "2025-03-01",
+                              "2025-03-31", out)
+
+
+def statement_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested statements built from the accepted flat fact records."""
+    from edupulse.operators.assembly import statement_assembly as assemble
+    return assemble(fact_tables(spark, data_dir))
+
+
+def weighted_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five composite indices per school from the settings weights."""
+    from edupulse.operators import indices
+    m = models(spark, data_dir)
+    comps = indices.school_components(
+        m.school_map, m.content_performance, m.student_daily_engagement, m.ai_impact_by_group,
+        m.ai_comparison, m.learning_consistency,
+        analytics.lapsed_students(m.student_daily_engagement), m.cohort_retention)
+    return indices.weighted_indices(comps, indices.weights_table(m.tables.settings))
+
+
+def full_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and write every table; returns table names with row counts."""
+    from edupulse.plans.refresh import full_model_refresh as refresh
+    return refresh(spark, data_dir, output_folder(spark, "edupulse-refresh"))
