@@ -46,8 +46,8 @@ MODEL_DEFAULTS = {
 
 def settings_current(settings: DataFrame) -> DataFrame:
     """Latest value per (setting_key, setting_scope): greatest updated_at,
-    ties broken by the greatest value."""
-    order = F.struct("updated_at", "setting_value")
+    ties broken by the greatest value, then the greatest description."""
+    order = F.struct("updated_at", "setting_value", "description")
     latest = settings.groupBy("setting_key", "setting_scope").agg(
         F.max_by(F.struct("setting_value", "description", "updated_at"), order).alias("r"))
     return latest.select("setting_key", "setting_scope", "r.setting_value", "r.description",
@@ -122,7 +122,8 @@ def empty_settings(spark: SparkSession) -> DataFrame:
 SETTINGS_CURRENT_SQL = """
 WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY setting_key, setting_scope
-                               ORDER BY updated_at DESC, setting_value DESC) AS rn
+                               ORDER BY updated_at DESC, setting_value DESC,
+                                        description DESC NULLS LAST) AS rn
   FROM settings
 )
 SELECT setting_key, setting_scope, setting_value, description, updated_at FROM ranked WHERE rn = 1
