@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edupulse.llm import quality_trees
+from edupulse.llm import line_runs, quality_trees
 from edupulse.llm.shared import read_table
 
 
@@ -12,3 +13,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and quality verdict of every document."""
     docs = read_table(spark, folder, "documents")
     return quality_trees.judge(docs, quality_trees.train(docs, read_table(spark, folder, "labels")))
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that a later document also has."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = line_runs.without_lines(docs, line_runs.repeated_lines(docs), counts=True)
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
