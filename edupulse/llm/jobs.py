@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import line_runs, quality_trees
+from edupulse.llm import line_runs, quality_trees, simhash_bytes
 from edupulse.llm.shared import read_table
 
 
@@ -21,3 +21,9 @@ def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     kept = line_runs.without_lines(docs, line_runs.repeated_lines(docs), counts=True)
     return kept.select("doc_id", "n_lines", "n_dropped",
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash and near-duplicate group of every document."""
+    found = simhash_bytes.near_duplicates(read_table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
