@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import line_runs, quality_trees, simhash_bytes
+from edupulse.llm import containment, line_runs, quality_trees, simhash_bytes
 from edupulse.llm.shared import read_table
 
 
@@ -27,3 +27,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash and near-duplicate group of every document."""
     found = simhash_bytes.near_duplicates(read_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return containment.contained_items(read_table(spark, folder, "documents"),
+                                       read_table(spark, folder, "benchmark"))
