@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import containment, line_runs, quality_trees, simhash_bytes
-from edupulse.llm.shared import read_table
+from edupulse.llm import bin_completion, containment, line_runs, quality_trees, simhash_bytes
+from edupulse.llm.shared import read_table, stage
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +35,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return containment.contained_items(read_table(spark, folder, "documents"),
                                        read_table(spark, folder, "benchmark"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder with tokenizer vocabularies, TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of at most 4096 tokens."""
+    pieces = bin_completion.token_pieces(read_table(spark, folder, "documents"),
+                                         tokenizer_file("word_bpe_49k.json"))
+    return bin_completion.pack(stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
