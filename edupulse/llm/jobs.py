@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import bin_completion, containment, line_runs, quality_trees, simhash_bytes
+from edupulse.llm import bin_completion, containment, hash_tree, line_runs, quality_trees, simhash_bytes
 from edupulse.llm.shared import read_table, stage
 
 
@@ -47,3 +47,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = bin_completion.token_pieces(read_table(spark, folder, "documents"),
                                          tokenizer_file("word_bpe_49k.json"))
     return bin_completion.pack(stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards: four regions with three racks of two shards each."""
+    found = hash_tree.sharded(read_table(spark, folder, "documents"), hash_tree.even_tree(4, 3, 2))
+    return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
