@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import bin_completion, containment, hash_tree, line_runs, quality_trees, simhash_bytes
+from edupulse.llm import bin_completion, containment, hash_tree, kernel_language, line_runs, quality_trees, simhash_bytes
 from edupulse.llm.shared import read_table, stage
 
 
@@ -53,3 +53,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards: four regions with three racks of two shards each."""
     found = hash_tree.sharded(read_table(spark, folder, "documents"), hash_tree.even_tree(4, 3, 2))
     return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a third of them, by checksum of the id, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    found = kernel_language.identify(docs, kernel_language.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
