@@ -7,7 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm import bin_completion, containment, hash_tree, kernel_language, line_runs, quality_trees, simhash_bytes
+from edupulse.llm import (
+    bin_completion,
+    containment,
+    hash_tree,
+    kernel_language,
+    line_runs,
+    quality_trees,
+    simhash_bytes,
+    token_attribution,
+)
 from edupulse.llm.shared import read_table, stage
 
 
@@ -61,3 +70,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = kernel_language.identify(docs, kernel_language.train(docs, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document by field and line, when it is trained on with its source and language."""
+    return token_attribution.section_tokens(read_table(spark, folder, "documents"), ("source", "lang", "text"),
+                                            tokenizer_file("byte_bpe_50k.tiktoken"))
