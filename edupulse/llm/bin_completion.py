@@ -31,30 +31,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edupulse.llm.shared import number_rows
-from edupulse.llm.word_tokens import word_tokens
+from edupulse.llm.word_tokens import encode_texts, load_tokenizer
 
 #: (times, lengths): so many sequences hold pieces of these lengths.
 Pattern = tuple[int, tuple[int, ...]]
 
 
+def _piece_batch(found: list[tuple]) -> pa.RecordBatch:
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, kind) for column, kind in zip(zip(*found, strict=True), kinds.values(), strict=True)],
+        list(kinds))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Token ids of each document as pieces of at most `capacity` (little-endian 32-bit numbers)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer)
         for batch in batches:
-            texts = batch["text"].cast(pa.binary())
-            for first in range(0, len(texts), 500):
-                found = []
-                for doc_id, text in zip(batch["doc_id"][first:first + 500].to_pylist(),
-                                        texts[first:first + 500].to_pylist(), strict=True):
-                    ids = np.append(tokens.encode(text or b""), end_id).astype("<u4")
-                    found += [(doc_id, start // capacity, start, min(capacity, len(ids) - start),
-                               ids[start:start + capacity].tobytes())
-                              for start in range(0, len(ids), capacity)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(
-                        zip(*found, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()),
-                        strict=True)], ["doc_id", "piece", "start", "length", "ids"])
+            found = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(),
+                                   encode_texts(load_tokenizer(tokenizer), batch["text"]), strict=True):
+                ids = np.append(ids, end_id).astype("<u4")
+                found += [(doc_id, start // capacity, start, min(capacity, len(ids) - start),
+                           ids[start:start + capacity].tobytes())
+                          for start in range(0, len(ids), capacity)]
+                if len(found) >= 1000:
+                    yield _piece_batch(found)
+                    found = []
+            if found:
+                yield _piece_batch(found)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         rows, "doc_id long, piece int, start long, length long, ids binary")

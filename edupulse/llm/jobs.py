@@ -15,6 +15,7 @@ from edupulse.llm import (
     line_runs,
     quality_trees,
     simhash_bytes,
+    suffix_groups,
     token_attribution,
 )
 from edupulse.llm.shared import read_table, stage
@@ -76,3 +77,10 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document by field and line, when it is trained on with its source and language."""
     return token_attribution.section_tokens(read_table(spark, folder, "documents"), ("source", "lang", "text"),
                                             tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 400-byte passages that also start elsewhere."""
+    found = suffix_groups.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))

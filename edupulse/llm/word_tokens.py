@@ -1,65 +1,68 @@
-"""Token ids of whole texts for tokenizers that never join words across white space.
+"""Token ids of whole texts for a byte-pair vocabulary that never joins words.
 
-Encoding the same words over and over is most of a tokenizer's work. `WordTokens`
-encodes each different word once and keeps its ids while the worker lives; texts
-are then put together from the kept ids with array operations. It fits
-tokenizers that drop white space before splitting, since their ids of a text are
-the ids of its words in a row.
+The tokenizer lower-cases, drops white space and ends every word with a token of
+its own, so a text's ids are the ids of its words in a row. Encoding the same
+words over and over would be most of the work. A batch of texts is split into
+words once, each different word is encoded once, and the ids are put together
+with array operations.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+#: How the tokenizer splits a lower-cased word of printable ASCII characters; a line feed ends each word.
+PARTS = re.compile(r"\n|'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\na-z0-9]+")
 
-class WordTokens:
-    """Ids by word; at `most` words the kept ids are dropped and gathered anew."""
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.most = most
-        self._clear()
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
 
-    def _clear(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.ids, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words],
-                                                                 add_special_tokens=False)]
-        n, size = len(self.places), sum(map(len, found))
-        while n + len(words) + 1 > len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while self.used + size > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        if found:
-            self.ids[self.used:self.used + size] = np.concatenate(found)
-        self.ends[n + 1:n + 1 + len(words)] = self.used + np.cumsum([len(f) for f in found])
-        self.places.update(zip(words, range(n, n + len(words)), strict=True))
-        self.used += size
+def word_ids(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """Ids of each word.
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """Ids of a whole text, without special tokens."""
-        words = text.split()
-        new = list(set(words).difference(self.places))
-        if new:
-            if len(self.places) + len(new) > self.most:
-                self._clear()
-                new = list(set(words))
-            self._learn(new)
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts, ends = self.ends[at], self.ends[at + 1]
-        sizes = ends - starts
-        total = np.cumsum(sizes)
-        if not len(total):
-            return np.zeros(0, np.uint32)
-        return self.ids[np.arange(total[-1]) + np.repeat(starts - total + sizes, sizes)]
+    Plain words go straight to the vocabulary's merges, part by part. Words with
+    other characters, or what could be a special token, take the whole tokenizer.
+    """
+    plain = [w.isascii() and w.isprintable() and "<|" not in w for w in words]
+    merge, known = tokenizer.model.tokenize, {}
+    found, ids = [], []
+    for part in PARTS.findall("".join(w.lower() + "\n" for w, p in zip(words, plain, strict=True) if p)):
+        if part == "\n":
+            found.append(ids)
+            ids = []
+            continue
+        if part not in known:
+            known[part] = [token.id for token in merge(part)]
+        ids = ids + known[part] if ids else known[part]
+    others = iter(tokenizer.encode_batch_fast(
+        [w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
+    ready = iter(found)
+    return [next(ready) if p else next(others).ids for p in plain]
 
 
-@lru_cache(maxsize=2)
-def word_tokens(path: str) -> WordTokens:
-    """The worker's own `WordTokens` for a tokenizer file."""
-    return WordTokens(path)
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each text, null or empty ones included."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = split.flatten().dictionary_encode()
+    found = word_ids(tokenizer, words.dictionary.to_pylist())
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+    starts = np.cumsum(sizes) - sizes
+    at = words.indices.to_numpy()
+    bounds = split.offsets.to_numpy().astype(np.int64)
+    bounds = bounds - bounds[0]
+    for first, last in zip(bounds[:-1], bounds[1:], strict=True):
+        own = at[first:last]
+        size = sizes[own]
+        ends = np.cumsum(size)
+        yield flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[own] - ends + size, size)]
