@@ -47,7 +47,7 @@ def byte_tokens(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section; both arrays hold ascending byte positions and cover the same bytes."""
-    starts = np.concatenate([[0], token_ends[:-1]]).astype(np.int64)
+    starts = np.append(0, token_ends)[:-1].astype(np.int64)
     home = np.searchsorted(section_ends, starts, side="right")
     if rule == "most":
         last = np.searchsorted(section_ends, token_ends, side="left")
