@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Context extension key of the event statements and the result extension key
@@ -27,13 +27,13 @@ PASSED = ADL_BASE + "passed"
 FAILED = ADL_BASE + "failed"
 
 # ISO-8601 timestamp text accepted by the central ingest.
-TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 _NUM = r"(\d+(?:\.\d+)?)"
 # P[nY][nM][nW][nD][T[nH][nM][nS]], at least one part, T only before a time part.
 ISO_DURATION = (
-    r"^P(?!$)(?:" + _NUM + r"Y)?(?:" + _NUM + r"M)?(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?"
-    r"(?:T(?=\d)(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?$"
+    r"^P(?!\z)(?:" + _NUM + r"Y)?(?:" + _NUM + r"M)?(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?"
+    r"(?:T(?=\d)(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?\z"
 )
 
 
@@ -141,7 +141,34 @@ def text_bool(text: Column | str) -> Column:
 def whole_number(text: Column | str) -> Column:
     """Integer text (optional sign, digits only) to int, else null."""
     t = col(text)
-    return F.when(t.rlike(r"^[+-]?\d{1,9}$"), t.cast("int"))
+    return F.when(t.rlike(r"^[+-]?\d+\z"), t.try_cast("int"))
+
+
+def number(text: Column | str) -> Column:
+    """Decimal number text to double, else null. A cast alone would also take
+    type suffixes such as '12d'."""
+    t = F.trim(col(text))
+    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), t.try_cast("double"))
+
+
+# --- JSON bodies ---------------------------------------------------------------
+
+def json_body(body: Column | str) -> Column:
+    """The JSON value that makes up the whole of `body`, as VARIANT, else null.
+
+    The parser stops after the first value, so text behind it would be ignored.
+    Inside brackets such text is an error or a second element; only text that
+    begins with a closing bracket slips through, and is an error as the value
+    of a key."""
+    b = col(body)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
+    closed = F.when(b.contains("]"), F.try_parse_json(F.concat(F.lit('{"b":'), b, F.lit("}"))).isNotNull())
+    return F.when((F.size(elements) == 1) & F.coalesce(closed, F.lit(True)), F.get(elements, F.lit(0)))
+
+
+def accept_repeated_keys(df: DataFrame) -> None:
+    """JSON objects may repeat a key, the last value counts; set before parsing."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def date_key(d: Column | str) -> Column:

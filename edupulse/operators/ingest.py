@@ -166,6 +166,13 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
     )
 
 
+def derived_id() -> Column:
+    """An id for a statement that came without one: its fingerprint in the form
+    of a UUID, so that a rerun gives the same id."""
+    return F.regexp_replace(F.substring("event_fingerprint", 1, 32),
+                            r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+
+
 def clash_key() -> Column:
     return F.coalesce(F.col("statement_id"),
                       F.concat(F.lit("\u0000"), F.col("landing_id").cast("string"),
@@ -180,7 +187,9 @@ def judge_items(items: DataFrame, prior: DataFrame | None = None,
         "landing_id", "position", "batch_id", "base_reason", "event_fingerprint",
         "statement_id", "_first_server", "_first_school",
     )
-    with_batch = narrow.join(batch_summary(narrow), "batch_id")
+    # null-safe: rows without a batch id are one batch, not lost
+    batches = batch_summary(narrow).withColumnRenamed("batch_id", "_batch_id")
+    with_batch = narrow.join(batches, F.col("batch_id").eqNullSafe(F.col("_batch_id")))
     reason = F.when(F.col("batch_items") > max_batch, F.lit("batch_too_large")) \
         .otherwise(F.col("base_reason"))
     with_batch = materialize(with_batch.withColumn("pre_reason", reason).select(
@@ -215,6 +224,7 @@ def central_ingest(landing: DataFrame, prior: DataFrame | None = None,
     full = items.drop("batch_id").join(judged, ITEM_KEYS).withColumns({
         "server_id": F.col("batch_server_id"),
         "school_id": F.col("batch_school_id"),
+        "statement_id": F.coalesce("statement_id", derived_id()),
     })
     accepted = full.where(F.col("outcome") == "accepted")
     quarantine = full.where(F.col("outcome") == "rejected").select(

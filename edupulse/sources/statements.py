@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupulse.functions.columns import (
-    CTX, RESULT_COMPLETION, jdecimal, jnonnull, jpresent, jtext,
+    CTX, RESULT_COMPLETION, accept_repeated_keys, jdecimal, jnonnull, jpresent, json_body, jtext,
 )
 
 ITEM_KEYS = ["landing_id", "position"]
@@ -32,9 +32,10 @@ def statement_items(landing: DataFrame) -> DataFrame:
     array body, else 0), `v` (the item as VARIANT, null when unparsable),
     `is_object` and `payload` (item JSON text; the whole body when it cannot
     be parsed)."""
+    accept_repeated_keys(landing)
     parsed = landing.select(
         "landing_id", "batch_id", "server_id", "received_at", "body",
-        F.try_parse_json("body").alias("_parsed"),
+        json_body("body").alias("_parsed"),
     )
     arr = F.try_variant_get(F.col("_parsed"), "$", "array<variant>")
     exploded = parsed.select(

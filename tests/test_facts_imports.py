@@ -7,7 +7,8 @@ import pytest
 
 from edupulse.operators.facts import fact_record_ingest, fact_rows, judge_posts
 from edupulse.operators.imports import (
-    assessment_csv_import, import_file_counters, session_csv_import,
+    assessment_csv_import, import_error_report, import_file_counters, invalid_samples, session_csv_import,
+    usage_csv_import,
 )
 
 T0 = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
@@ -104,3 +105,44 @@ def test_session_and_assessment_imports(spark):
     counts = {r.file_id: (r.rows_received, r.rows_inserted, r.rows_duplicate, r.rows_invalid)
               for r in import_file_counters(files).collect()}
     assert counts == {1: (4, 2, 1, 1), 2: (5, 1, 1, 3), 3: (0, 0, 0, 0)}
+
+
+def test_spreadsheet_style_cells_and_headers(spark):
+    # Made-up spreadsheet exports: quoted cells, unnamed and repeated columns, numbers with suffixes.
+    odd = ('"Student ID",School Id,score,Content Id,Attempt Number,,\n'
+           '"S,1",SCH1,85,"C ""x""",1234567890,,\n'
+           'S2,SCH1,85d,C1,3000000000,,\n'
+           ',SCH1,,C1\n')
+    repeated = "student_id,school_id,session_start,session_start\nS1,SCH1,,2025-01-01\n"
+    files = _files(spark, [("assessments", odd), ("sessions", repeated), ("sessions", "student_id\nS1\n")])
+    a = {r.line_number: r for r in assessment_csv_import(files).collect()}
+    assert (a[1].outcome, a[1].student_id, a[1].content_id, a[1].attempt_number) == (
+        "inserted", "S,1", 'C "x"', 1234567890)
+    assert [a[n].outcome for n in (2, 3)] == ["invalid", "invalid"]
+    assert [r.outcome for r in session_csv_import(files).where("file_id = 2").collect()] == ["inserted"]
+    errors = {(r.file_id, r.line_number): r.errors for r in import_error_report(files).collect()}
+    assert errors == {(1, 2): ["E007"], (1, 3): ["E005:student_id", "E005:score"],
+                      (3, 1): ["E005:school_id", "E005:session_start"]}
+    assert invalid_samples(files, per_file=1).count() == 2
+
+
+def test_usage_imports(spark):
+    # Made-up usage files.
+    content = ("student_id,school_id,content_id,time_spent_minutes,access_date\n"
+               "S1,SCH1,C1,10,2025-01-01\nS1,SCH1,C1,12,2025-01-01\nS1,SCH1,C1,-4,2025-01-02\n"
+               "S1,SCH1,C1,12d,2025-01-02\nS1,SCH1,C1,,2025-01-02\n")
+    ai = ("student_id,school_id,ai_service_id,query_count,time_spent_minutes,interaction_date\n"
+          "S1,SCH1,C1,3,10,2025-01-01\nS1,SCH1,C1,7.5,10,2025-01-02\n")
+    got = {(r.file_id, r.line_number): (r.outcome, r.time_spent_minutes)
+           for r in usage_csv_import(_files(spark, [("content_usage", content), ("ai_usage", ai)])).collect()}
+    assert got == {(1, 1): ("inserted", 10), (1, 2): ("duplicate", 12), (1, 3): ("invalid", None),
+                   (1, 4): ("invalid", None), (1, 5): ("invalid", None), (2, 1): ("inserted", 10),
+                   (2, 2): ("invalid", None)}
+
+
+def test_numbers_with_suffixes_and_text_behind_the_body_are_refused(spark):
+    posts = _posts(spark, [("session", dict(SESSION, session_duration_minutes="12d")),
+                           ("session", json.dumps(SESSION) + " more"), ("session", json.dumps(SESSION) + "] []"),
+                           ("session", json.dumps(SESSION)[:-1] + ', "school_id": "SCH9"}')])
+    got = {r.post_id: r.reason for r in fact_record_ingest(posts).collect()}
+    assert got == {1: "validation_failed", 2: "malformed", 3: "malformed", 4: None}
