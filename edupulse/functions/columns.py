@@ -130,6 +130,11 @@ def fingerprint_strict(*parts: Column) -> Column:
     return F.sha2(F.concat(*pieces), 256)
 
 
+def uuid_of(fp: Column | str) -> Column:
+    """An id in the form of a UUID from a fingerprint; reruns give the same id."""
+    return F.regexp_replace(F.substring(col(fp), 1, 32), r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
+
+
 # --- small parsers -------------------------------------------------------------
 
 def text_bool(text: Column | str) -> Column:
@@ -145,10 +150,10 @@ def whole_number(text: Column | str) -> Column:
 
 
 def number(text: Column | str) -> Column:
-    """Decimal number text to double, else null. A cast alone would also take
-    type suffixes such as '12d'."""
-    t = F.trim(col(text))
-    return F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), t.try_cast("double"))
+    """Finite number text to double, else null. A cast alone would also take type
+    suffixes such as '12d', 'NaN' and 'Infinity'."""
+    t = col(text)
+    return F.when(t.rlike(r"[0-9.]\s*\z"), t.try_cast("double"))
 
 
 # --- JSON bodies ---------------------------------------------------------------

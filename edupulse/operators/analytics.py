@@ -135,14 +135,34 @@ def normalised_assessment_scores(assessments: DataFrame) -> DataFrame:
                     F.when(hi == lo, F.lit(0.0)).otherwise((raw - lo) / (hi - lo)).alias("score_normalised"))
 
 
-def activity_session_windows(accepted: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """Activity sessions per school and actor split by `gap` of inactivity
-    (Spark session windows; a window ends `gap` after its last event)."""
-    a = accepted.where(F.col("actor_name").isNotNull() & F.col("event_timestamp").isNotNull())
-    agg = a.groupBy("school_id", "actor_name", F.session_window("event_timestamp", gap).alias("w")) \
-        .agg(F.count(F.lit(1)).alias("events"))
-    return agg.select("school_id", "actor_name", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "events")
+def activity_session_windows(accepted: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity windows per school and actor; `gap_minutes` without an event open a new one.
+
+    Events are sorted per actor and day, so a very active actor is spread over
+    many tasks. What the first events of a day need from the days before, the
+    last event and the start of the open window, comes from one row per day."""
+    actor = ["school_id", "actor_name"]
+    gap = F.expr(f"interval {gap_minutes} minutes")
+    events = (accepted.where(F.col("actor_name").isNotNull() & F.col("event_timestamp").isNotNull())
+              .groupBy(*actor, F.col("event_timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("day", F.to_date("at")))
+    in_day = Window.partitionBy(*actor, "day").orderBy("at")
+    over_days = Window.partitionBy(*actor).orderBy("day")
+    before = over_days.rowsBetween(Window.unboundedPreceding, -1)
+
+    ends = events.groupBy(*actor, "day").agg(F.max("at").alias("_last"))
+    ends = ends.select(*actor, "day", F.lag("_last").over(over_days).alias("_last_before"))
+    same = [F.col(f"e.{c}").eqNullSafe(F.col(f"d.{c}")) for c in (*actor, "day")]
+    events = events.alias("e").join(ends.alias("d"), same).select("e.*", "_last_before")
+    previous = F.coalesce(F.lag("at").over(in_day), F.col("_last_before"))
+    events = events.withColumn("_start", F.when(previous.isNull() | (F.col("at") >= previous + gap), F.col("at")))
+
+    opened = events.groupBy(*actor, "day").agg(F.max("_start").alias("_opened"))
+    opened = opened.select(*actor, "day", F.last("_opened", ignorenulls=True).over(before).alias("_open_before"))
+    events = events.alias("e").join(opened.alias("d"), same).select("e.*", "_open_before")
+    start = F.coalesce(F.last("_start", ignorenulls=True).over(in_day), F.col("_open_before"))
+    return (events.withColumn("window_start", start).groupBy(*actor, "window_start")
+            .agg((F.max("at") + gap).alias("window_end"), F.sum("n").alias("events")))
 
 
 def session_parts(accepted: DataFrame) -> DataFrame:

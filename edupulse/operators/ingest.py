@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edupulse.functions.columns import TIMESTAMP_FORM, fingerprint
+from edupulse.functions.columns import TIMESTAMP_FORM, fingerprint, uuid_of
 from edupulse.session import materialize
 from edupulse.sources.statements import (
     CENTRAL_CTX_KEYS, ITEM_KEYS, statement_items, with_statement_fields,
@@ -166,13 +166,6 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
     )
 
 
-def derived_id() -> Column:
-    """An id for a statement that came without one: its fingerprint in the form
-    of a UUID, so that a rerun gives the same id."""
-    return F.regexp_replace(F.substring("event_fingerprint", 1, 32),
-                            r"^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
-
-
 def clash_key() -> Column:
     return F.coalesce(F.col("statement_id"),
                       F.concat(F.lit("\u0000"), F.col("landing_id").cast("string"),
@@ -224,7 +217,7 @@ def central_ingest(landing: DataFrame, prior: DataFrame | None = None,
     full = items.drop("batch_id").join(judged, ITEM_KEYS).withColumns({
         "server_id": F.col("batch_server_id"),
         "school_id": F.col("batch_school_id"),
-        "statement_id": F.coalesce("statement_id", derived_id()),
+        "statement_id": F.coalesce("statement_id", uuid_of("event_fingerprint")),
     })
     accepted = full.where(F.col("outcome") == "accepted")
     quarantine = full.where(F.col("outcome") == "rejected").select(

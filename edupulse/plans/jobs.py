@@ -8,11 +8,15 @@ operators accept any value.
 from __future__ import annotations
 
 import os
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edupulse.operators import analytics, facts, imports, ops, quality, validation
+from edupulse.operators import (
+    analytics, dimensions, facts, games, imports, ops, programme, quality, validation,
+)
 from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
 from edupulse.plans.models import Models
@@ -397,6 +401,56 @@ def fact_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {e: facts.fact_rows(judged, e) for e in facts.SPECS}
 
 
+def combined_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accepted fact records with typed values and defaults."""
+    return facts.combined_fact_table(facts.judge_posts(load_tables(spark, data_dir).fact_posts))
+
+
+# --- imports, games, dimensions and programme views --------------------------------
+
+def usage_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imports.usage_csv_import(load_tables(spark, data_dir).usage_files)
+
+
+def import_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imports.import_error_report(load_tables(spark, data_dir).import_files)
+
+
+def game_statement_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game record as a statement, with its place in the upload queue."""
+    return games.game_statement_queue(load_tables(spark, data_dir).game_records).select(
+        "record_id", "outcome", "verb_id", "object_id", "fingerprint", "statement")
+
+
+def server_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return games.server_status_summary(t.sync_log, t.game_records)
+
+
+def dimension_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return dimensions.dimension_maintenance(t.dimension_requests, t.schools, t.regions, t.providers)
+
+
+def kpi_sheet(spark: SparkSession, data_dir: str, language: str = "am") -> DataFrame:
+    m = models(spark, data_dir)
+    return programme.kpi_sheet(
+        m.tables.translations, m.tables.students, m.tables.sync_log, m.student_daily_engagement,
+        ops.device_registry(m.accepted), analytics.pass_mastery_rates(m.assessment_events, 50.0, 80.0),
+        m.first_week_activation, language)
+
+
+def reported_activity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    summaries = combined_fact_table(spark, data_dir).where("endpoint = 'school_daily_summary'")
+    return programme.reported_activity_check(summaries, models(spark, data_dir).student_daily_engagement)
+
+
+def demo_dashboards(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Student engagement under pseudonyms. Without a secret, each run has keys of its own."""
+    secret = secret or spark.conf.get("edupulse.pseudonym.secret", None) or secrets.token_hex(32)
+    return programme.under_pseudonyms(models(spark, data_dir).student_engagement_summary, secret)
+
+
 # --- streaming -------------------------------------------------------------------
 
 def output_folder(spark: SparkSession, prefix: str) -> str:
@@ -411,8 +465,12 @@ def _stream_run(spark: SparkSession, data_dir: str, **options):
     from edupulse.streaming.ingest import run_available
 
     run = output_folder(spark, "edupulse-stream")
-    return run_available(spark, data_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"),
-                         file_glob="statement_landing*", refresh_seconds=0.0, **options)
+    # the table is one file of the folder, or a folder of part files
+    table = f"{data_dir.rstrip('/')}/statement_landing.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    parts = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    return run_available(spark, table if parts else data_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"),
+                         file_glob=None if parts else "statement_landing.parquet", refresh_seconds=0.0, **options)
 
 
 def statement_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,6 +479,18 @@ def statement_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table("accepted").select(*ACCEPTED_COLUMNS)
 
 
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the stream stores besides accepted statements: refused items and batch counters."""
+    job = _stream_run(spark, data_dir)
+    batches = load_tables(spark, data_dir).statement_landing.select("landing_id", "batch_id")
+    refused = job.table("quarantine").join(batches, "landing_id").withColumn("record", F.lit("rejected"))
+    counters = job.table("counters").withColumn("record", F.lit("batch"))
+    return refused.unionByName(counters, allowMissingColumns=True).select(
+        "record", "batch_id", "landing_id", "position", "reason", "payload", "server_id", "school_id",
+        "statements_received", "statements_inserted", "statements_duplicate", "statements_rejected", "status",
+        "received_at")
+
+
 def incremental_school_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """School daily summary maintained from the statement stream."""
     job = _stream_run(spark, data_dir, maintain_summary=True)

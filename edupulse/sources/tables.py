@@ -1,8 +1,8 @@
 """Input tables: one parquet file or folder per table under a data folder.
 
 Growing tables: statement_landing, fact_posts, import_files, sync_log,
-import_log, schools, students, contents. Fixed dimensions: regions, platforms,
-providers, settings. Reading is lazy; Catalyst prunes columns and pushes
+import_log, schools, students, contents, game_records, dimension_requests,
+usage_files. Fixed: regions, platforms, providers, settings, translations. Reading is lazy; Catalyst prunes columns and pushes
 filters into each scan.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "statement_landing", "fact_posts", "import_files", "sync_log", "import_log",
     "schools", "students", "contents", "regions", "platforms", "providers", "settings",
+    "translations", "game_records", "dimension_requests", "usage_files",
 )
 
 

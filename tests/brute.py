@@ -9,7 +9,7 @@ import re
 from collections import defaultdict
 
 CTX = "https://lrs.example.net/xapi/context"
-TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$")
+TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\Z")
 CENTRAL = ("school_id", "device_id", "platform_id", "is_offline", "server_id")
 
 

@@ -103,3 +103,20 @@ def test_strict_and_receiver_validation(spark):
     # The receiver checks key presence only (verbs and timestamp form are not
     # checked), so the second statement passes.
     assert (r.items, r.valid_items, r.invalid_items) == (4, 2, 2)
+
+
+def test_strict_bodies_missing_ids_and_missing_batches(spark):
+    v = "https://lrs.example.net/xapi/verbs/session-started"
+    good = [_stmt(f"i{n}", f"S-STU-{n}", v, "o", "2025-01-01T10:00:00Z") for n in range(4)]
+    newline = dict(_stmt("i8", "S-STU-8", v, "o", "2025-01-01T10:00:00Z\n"))
+    no_id = {k: x for k, x in _stmt("", "S-STU-9", v, "o", "2025-01-01T10:00:00Z").items() if k != "id"}
+    repeated = json.dumps(good[3])[:-1] + ', "id": "again"}'
+    land = _landing(spark, [("B", json.dumps(good[0]) + " more"), ("B", json.dumps(good[1]) + "] []"),
+                            (None, good[2]), ("B", newline), ("B", no_id), ("B", repeated)])
+    res = central_ingest(land)
+    got = {r.landing_id: (r.outcome, r.reason) for r in res.items.collect()}
+    assert got == {1: ("rejected", "malformed"), 2: ("rejected", "malformed"), 3: ("accepted", None),
+                   4: ("rejected", "bad_timestamp"), 5: ("accepted", None), 6: ("accepted", None)}
+    ids = {r.landing_id: r.statement_id for r in res.accepted.collect()}
+    assert ids[6] == "again" and len(ids[5]) == 36
+    assert {r.batch_id: r.statements_received for r in res.counters.collect()} == {None: 1, "B": 5}
