@@ -100,8 +100,9 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3,
     largest id keeps a line.
     """
     keys = stage(line_keys(docs, least_chars), "line-keys")
-    often = (keys.groupBy("key").agg(F.count_distinct("doc_id").alias("_docs"))
-             .where(F.col("_docs") >= least_docs).select("key"))
+    # staged, so that the join below has plain shuffles on both sides and Spark can split a very common line
+    often = stage(keys.groupBy("key").agg(F.count_distinct("doc_id").alias("_docs"))
+                  .where(F.col("_docs") >= least_docs).select("key"), "frequent-lines")
     shared = stage(keys.join(often, "key"), "shared-lines")
     cuts = shared.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
     runs = LineRuns(docs.sparkSession)
