@@ -8,8 +8,8 @@ hash among the 256-byte grams inside the passage. Equal passages have equal
 smallest hashes. Neighbouring starts with the same gram form a run, and the run's
 bytes are hashed as a whole. A run whose hash is alone in the corpus has no
 repeats; a run whose bytes occur again is repeated entirely. What is left are
-runs that share a gram but differ somewhere. Their bytes are fetched and sorted
-by `suffix_array`, and a start is repeated if a neighbour in the order agrees in
+runs that share a gram but differ somewhere. Their bytes are fetched, cut
+down to what another string of the gram agrees with, and sorted by `suffix_array`, and a start is repeated if a neighbour in the order agrees in
 `least` bytes. Copies of a text or passage are one string there, however many
 there are.
 
@@ -26,6 +26,7 @@ texts are joined by their checksum, so null or repeated ids do no harm.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from pyspark.sql import functions as F
 from edupulse.llm.shared import stage
 
 GRAM = 256
-#: Bytes that are sorted together, if a single gram's strings are not more.
-BLOCK = 1 << 18
+#: Bytes that are sorted together, if a single gram's strings are not more; short lists stay in the CPU's cache.
+BLOCK = 1 << 12
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -81,8 +82,14 @@ def suffix_array(text: bytes) -> list[int]:
             while j >= 0 and group[j] >= first:
                 j = smaller[j]
             smaller[i] = j
-            if j >= 0 and end[group[j]] - group[j] > 1:
-                raise_members([j])
+            if j >= 0:
+                g = group[j]
+                top = end[g] - 1
+                if top > g:
+                    at, other = place[j], slots[top]
+                    slots[at], place[other] = other, at
+                    slots[top], place[j] = j, top
+                    end[g], end[top], group[j] = top, top + 1, top
         else:
             times: dict[int, int] = {}
             for i in sorted(slots[first:last]):
@@ -184,6 +191,33 @@ def repeated_starts(strings: list[bytes], least: int) -> list[np.ndarray]:
     return [part - begin for part, begin in zip(np.split(hits, np.searchsorted(hits, begins[1:])), begins, strict=True)]
 
 
+def longest_agreement(parts: list[bytes]) -> list[int]:
+    """How many first bytes each part shares with the most similar other one: a neighbour in sorted order."""
+    found = [0] * len(parts)
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    for i, j in pairwise(order):
+        size = min(len(parts[i]), len(parts[j]))
+        a, b = parts[i][:size], parts[j][:size]
+        same = size if a == b else int((np.frombuffer(a, np.uint8) != np.frombuffer(b, np.uint8)).argmax())
+        found[i], found[j] = max(found[i], same), max(found[j], same)
+    return found
+
+
+def worth_sorting(rows: list[tuple], least: int) -> list[tuple]:
+    """Cut strings of one gram down to the bytes that can belong to a repeated passage.
+
+    Repeated passages agree around the gram, so a string matters only as far as
+    some other one agrees to the left and some other one to the right.
+    """
+    grams = [int(np.flatnonzero(gram_hashes(np.frombuffer(row[3], np.uint8)).view(np.int64) == row[0])[0])
+             for row in rows]
+    right = longest_agreement([row[3][at:] for row, at in zip(rows, grams, strict=True)])
+    left = longest_agreement([row[3][:at][::-1] for row, at in zip(rows, grams, strict=True)])
+    return [(gram, key, first + at - before, data[at - before:at + after])
+            for (gram, key, first, data), at, before, after in zip(rows, grams, left, right, strict=True)
+            if before + after >= least]
+
+
 def spans_in_strings(strings: DataFrame, least: int) -> DataFrame:
     """(text_key, start, stop): repeated bytes, from rows (gram, text_key, first, bytes) that stand by gram."""
     def spans(block: list[tuple]) -> pa.RecordBatch:
@@ -198,14 +232,14 @@ def spans_in_strings(strings: DataFrame, least: int) -> DataFrame:
                                            pa.array(stops, pa.int32())], ["text_key", "start", "stop"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
-        for batch in batches:
-            for row in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-                if size >= BLOCK and row[0] != block[-1][0]:
-                    yield spans(block)
-                    block, size = [], 0
-                block.append(row)
-                size += len(row[3])
+        block = []
+        rows = (row for batch in batches
+                for row in zip(*[column.to_pylist() for column in batch.columns], strict=True))
+        for _, own in groupby(rows, key=lambda row: row[0]):
+            block += worth_sorting(list(own), least)
+            if sum(len(row[3]) for row in block) >= BLOCK:
+                yield spans(block)
+                block = []
         if block:
             yield spans(block)
 
