@@ -1,6 +1,10 @@
 """Statement assembly: flat activity records → nested event statements (JSON
-text) ready for upload, built with `to_json(struct(...))` so absent optional
-parts are simply left out."""
+text) ready for upload.
+
+Content and AI records name only their session, so student, school, device and
+platform come from the session record. Context keys are always written, with a
+null where a record has no value, because receivers check that they are there.
+"""
 
 from __future__ import annotations
 
@@ -11,124 +15,78 @@ from pyspark.sql import functions as F
 
 from edupulse.functions.columns import (
     AI_QUERIED, ATTEMPTED, COMPLETED, COMPLETION_STATUS_KEY, CONTEXT_KEY, EXPERIENCED,
-    SESSION_ENDED, VERB_BASE,
+    SESSION_ENDED, uuid_of,
 )
 
 HOME_PAGE = "https://learn.example.net"
 ACTIVITY_BASE = "https://lrs.example.net/xapi/activities/"
-# Game result → verb; anything else is reported as 'interacted'.
-GAME_VERBS = {
-    "level_started": VERB_BASE + "game-level-started",
-    "level_completed": VERB_BASE + "game-level-completed",
-    "level_failed": VERB_BASE + "game-level-failed",
-    "hint": VERB_BASE + "hint-requested",
-}
-INTERACTED = "http://adlnet.gov/expapi/verbs/interacted"
-
-
-def _actor(name: Column) -> Column:
-    return F.struct(F.lit("Agent").alias("objectType"),
-                    F.struct(name.alias("name"), F.lit(HOME_PAGE).alias("homePage")).alias("account"))
+# What a session record tells about the records that belong to it.
+SESSION_FIELDS = ("student_id", "school_id", "device_id", "platform_id", "is_offline")
 
 
-def _verb(verb_id: Column) -> Column:
-    return F.struct(verb_id.alias("id"),
-                    F.create_map(F.lit("en-US"), F.substring_index(verb_id, "/", -1)).alias("display"))
-
-
-def _context(school: Column, device: Column, platform: Column, offline: Column,
-             extra: dict[str, Column] | None = None) -> Column:
-    fields = [school.alias("school_id"), device.alias("device_id"), platform.alias("platform_id"),
-              offline.alias("is_offline"), F.concat(F.lit("SRV-"), school).alias("server_id")]
-    fields += [c.alias(k) for k, c in (extra or {}).items()]
-    return F.struct(F.create_map(F.lit(CONTEXT_KEY), F.struct(*fields)).alias("extensions"))
+def _null(kind: str = "string") -> Column:
+    return F.lit(None).cast(kind)
 
 
 def _duration(minutes: Column) -> Column:
     return F.concat(F.lit("PT"), (minutes * 60).cast("bigint").cast("string"), F.lit("S"))
 
 
-def _statement(record_id: Column, ts: Column, actor: Column, verb: Column, obj: Column,
-               context: Column, result: Column | None = None) -> Column:
-    parts = [F.expr("uuid()").alias("id"),
-             F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
-             actor.alias("actor"), verb.alias("verb"), obj.alias("object"), context.alias("context")]
-    if result is not None:
-        parts.append(result.alias("result"))
-    return F.to_json(F.struct(*parts))
-
-
-def _day(date_key: Column) -> Column:
-    return F.to_timestamp(date_key.cast("string"), "yyyyMMdd")
-
-
-def session_statements(rows: DataFrame) -> DataFrame:
-    obj = F.struct(F.concat(F.lit(ACTIVITY_BASE + "session/"), F.col("session_id")).alias("id"),
-                   F.lit("Activity").alias("objectType"))
-    result = F.struct(_duration(F.col("session_duration_minutes")).alias("duration"))
-    st = _statement(F.col("session_id"), _day(F.col("date_key")), _actor(F.col("student_id")),
-                    _verb(F.lit(SESSION_ENDED)), obj,
-                    _context(F.col("school_id"), F.col("device_id"), F.col("platform_id"),
-                             F.col("is_offline")), result)
-    return rows.select(F.lit("session").alias("record_type"), F.col("session_id").alias("record_id"),
-                       st.alias("statement"))
-
-
-def content_statements(rows: DataFrame) -> DataFrame:
+def _assembled(rows: DataFrame, record_type: str, record_id: str, verb: Column, object_id: Column,
+               result: Column, extra: dict[str, Column] | None = None) -> DataFrame:
+    """(record_type, record_id, statement) of rows with date_key and SESSION_FIELDS."""
+    context = F.struct(
+        "school_id", "device_id", "platform_id", "is_offline",
+        F.concat(F.lit("SRV-"), F.col("school_id")).alias("server_id"), F.lit("full").alias("tracking_depth"),
+        *[value.alias(name) for name, value in (extra or {}).items()])
+    statement = F.struct(
+        uuid_of(F.sha2(F.concat_ws("|", F.lit(record_type), F.col(record_id)), 256)).alias("id"),
+        F.date_format(F.try_to_timestamp(F.col("date_key").cast("string"), F.lit("yyyyMMdd")),
+                      "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("timestamp"),
+        F.struct(F.lit("Agent").alias("objectType"), F.struct(
+            F.col("student_id").alias("name"), F.lit(HOME_PAGE).alias("homePage")).alias("account")).alias("actor"),
+        F.struct(verb.alias("id"), F.create_map(
+            F.lit("en-US"), F.substring_index(verb, "/", -1)).alias("display")).alias("verb"),
+        F.struct(object_id.alias("id"), F.lit("Activity").alias("objectType")).alias("object"),
+        F.struct(F.create_map(F.lit(CONTEXT_KEY), context).alias("extensions")).alias("context"),
+        result.alias("result"))
+    return rows.select(F.lit(record_type).alias("record_type"), F.col(record_id).alias("record_id"),
+                       F.to_json(statement, {"ignoreNullFields": "false"}).alias("statement"))
+
+
+def statement_assembly(fact_tables: dict[str, DataFrame], game_queue: DataFrame) -> DataFrame:
+    """Statements of the accepted session, content, assessment and AI records and of the queued
+    game events. A record whose session is unknown has no student; validation then refuses its
+    statement, so it is reported and not lost."""
+    sessions = fact_tables["session"]
+    known = sessions.select("session_id", *[F.col(c).alias(f"_{c}") for c in SESSION_FIELDS])
+
+    def with_session(rows: DataFrame) -> DataFrame:
+        own = [c for c in rows.columns if c not in SESSION_FIELDS]
+        return rows.join(known, "session_id", "left").select(*own, *[
+            (F.coalesce(c, f"_{c}") if c in rows.columns else F.col(f"_{c}")).alias(c) for c in SESSION_FIELDS])
+
+    status = F.create_map(F.lit(COMPLETION_STATUS_KEY), F.col("completion_status"))
     done = F.col("completion_status") == "Completed"
-    verb = F.when(done, F.lit(COMPLETED)).otherwise(F.lit(EXPERIENCED))
-    obj = F.struct(F.col("content_id").alias("id"), F.lit("Activity").alias("objectType"))
-    result = F.struct(done.alias("completion"), _duration(F.col("time_spent_minutes")).alias("duration"),
-                      F.create_map(F.lit(COMPLETION_STATUS_KEY), F.col("completion_status")).alias("extensions"))
-    st = _statement(F.col("content_usage_id"), _day(F.col("date_key")), _actor(F.col("session_id")),
-                    _verb(verb), obj,
-                    _context(F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("platform_id"),
-                             F.lit(None).cast("boolean")), result)
-    return rows.select(F.lit("content_usage").alias("record_type"),
-                       F.col("content_usage_id").alias("record_id"), st.alias("statement"))
-
-
-def assessment_statements(rows: DataFrame) -> DataFrame:
-    score = F.col("score")
-    scaled = F.round(score / 100, 4)
-    obj = F.struct(F.col("content_id").alias("id"), F.lit("Activity").alias("objectType"))
-    result = F.struct(
-        F.struct(score.alias("raw"), F.lit(0).alias("min"), F.lit(100).alias("max"),
-                 scaled.alias("scaled")).alias("score"),
-        (F.col("completion_status") == "Completed").alias("completion"),
-        F.create_map(F.lit(COMPLETION_STATUS_KEY), F.col("completion_status")).alias("extensions"))
-    st = _statement(F.col("attempt_id"), _day(F.col("date_key")), _actor(F.col("student_id")),
-                    _verb(F.lit(ATTEMPTED)), obj,
-                    _context(F.lit(None).cast("string"), F.lit(None).cast("string"),
-                             F.lit(None).cast("string"), F.lit(None).cast("boolean")), result)
-    return rows.select(F.lit("assessment_attempt").alias("record_type"),
-                       F.col("attempt_id").alias("record_id"), st.alias("statement"))
-
-
-def ai_statements(rows: DataFrame) -> DataFrame:
-    obj = F.struct(F.concat(F.lit(ACTIVITY_BASE + "ai/"), F.col("ai_service_id")).alias("id"),
-                   F.lit("Activity").alias("objectType"))
-    result = F.struct(_duration(F.col("time_spent_minutes")).alias("duration"))
-    st = _statement(F.col("ai_usage_id"), _day(F.col("date_key")), _actor(F.col("session_id")),
-                    _verb(F.lit(AI_QUERIED)), obj,
-                    _context(F.lit(None).cast("string"), F.lit(None).cast("string"),
-                             F.lit(None).cast("string"), F.lit(None).cast("boolean"),
-                             {"subject_id": F.col("subject_id"), "query_type": F.col("query_type")}),
-                    result)
-    return rows.select(F.lit("ai_usage").alias("record_type"), F.col("ai_usage_id").alias("record_id"),
-                       st.alias("statement"))
-
-
-def game_verb(result: Column) -> Column:
-    """Verb of a game event; unknown results map to 'interacted'."""
-    mapping = F.create_map(*[x for k, v in GAME_VERBS.items() for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.element_at(mapping, result), F.lit(INTERACTED))
-
-
-def statement_assembly(fact_tables: dict[str, DataFrame]) -> DataFrame:
-    """Statements for the accepted session, content, assessment and AI records."""
-    parts = [session_statements(fact_tables["session"]),
-             content_statements(fact_tables["content_usage"]),
-             assessment_statements(fact_tables["assessment_attempt"]),
-             ai_statements(fact_tables["ai_usage"])]
+    spent = _duration(F.col("time_spent_minutes"))
+    attempts = fact_tables["assessment_attempt"].withColumns(
+        {"school_id": _null(), "device_id": _null(), "platform_id": _null(), "is_offline": _null("boolean")})
+    score = F.struct(F.col("score").alias("raw"), F.lit(0).alias("min"), F.lit(100).alias("max"),
+                     F.round(F.col("score") / 100, 4).alias("scaled"))
+    parts = [
+        _assembled(sessions, "session", "session_id", F.lit(SESSION_ENDED),
+                   F.concat(F.lit(ACTIVITY_BASE + "session/"), F.col("session_id")),
+                   F.struct(_duration(F.col("session_duration_minutes")).alias("duration"))),
+        _assembled(with_session(fact_tables["content_usage"]), "content_usage", "content_usage_id",
+                   F.when(done, COMPLETED).otherwise(EXPERIENCED), F.col("content_id"),
+                   F.struct(done.alias("completion"), spent.alias("duration"), status.alias("extensions"))),
+        _assembled(attempts, "assessment_attempt", "attempt_id", F.lit(ATTEMPTED), F.col("content_id"),
+                   F.struct(score.alias("score"), done.alias("completion"), status.alias("extensions"))),
+        _assembled(with_session(fact_tables["ai_usage"]), "ai_usage", "ai_usage_id", F.lit(AI_QUERIED),
+                   F.concat(F.lit(ACTIVITY_BASE + "ai/"), F.col("ai_service_id")),
+                   F.struct(spent.alias("duration")),
+                   {"subject_id": F.col("subject_id"), "query_type": F.col("query_type")}),
+        game_queue.where("outcome = 'queued'").select(
+            F.lit("game").alias("record_type"), F.col("record_id").cast("string").alias("record_id"), "statement"),
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)

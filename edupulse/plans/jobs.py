@@ -517,9 +517,10 @@ def raw_event_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested statements built from the accepted flat fact records."""
+    """Nested statements built from the accepted flat fact records and the queued game events."""
     from edupulse.operators.assembly import statement_assembly as assemble
-    return assemble(fact_tables(spark, data_dir))
+    return assemble(fact_tables(spark, data_dir),
+                    games.game_statement_queue(load_tables(spark, data_dir).game_records))
 
 
 def weighted_indices(spark: SparkSession, data_dir: str) -> DataFrame:

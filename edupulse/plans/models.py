@@ -2,7 +2,8 @@
 
 `Models` builds each DataFrame lazily and once per instance, so models that
 feed several others share one logical plan (Catalyst then optimises across
-model boundaries). Only the ingest cuts lineage, inside its acceptance rounds.
+model boundaries). The ingest cuts lineage, inside its acceptance rounds and
+where it writes the accepted log that all models read.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from edupulse.operators import core, ingest, marts, staging
 from edupulse.operators.settings import Thresholds, thresholds
+from edupulse.session import store
 from edupulse.sources.tables import Tables
 
 
@@ -30,9 +32,11 @@ class Models:
     def ingest(self) -> ingest.IngestResult:
         return ingest.central_ingest(self.tables.statement_landing)
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
-        return self.ingest.accepted
+        """The accepted statement log, written once: models read the columns they
+        need instead of parsing the landing table again."""
+        return store(self.ingest.accepted.drop(*ingest.INTERNAL_COLUMNS), "accepted")
 
     # --- staging ---------------------------------------------------------------
     @cached_property

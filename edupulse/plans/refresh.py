@@ -74,6 +74,8 @@ def full_model_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         stored[name] = write(name, getattr(layered, name))
     write("content_performance_flags", layered.content_performance_flags())
     write("device_infrastructure", layered.device_infrastructure())
+    write("data_completeness", layered.data_completeness())
+    write("ingest_quality_today", layered.ingest_quality_today())
 
     rows = [(name, df.count()) for name, df in written.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -8,6 +8,10 @@ returns the shared checkpoint folder the cluster names in
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 BASE_CONF = {
@@ -70,3 +74,30 @@ def materialize(df: DataFrame) -> DataFrame:
     persisted = df.persist()
     persisted.count()
     return persisted
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for written intermediate tables, which all executors must see.
+
+    It is the checkpoint folder; where none is configured, a single-process
+    session gets a temporary one and a cluster one in its warehouse."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        master = spark.sparkContext.master
+        if master.startswith("local") and not master.startswith("local-cluster"):
+            folder = tempfile.mkdtemp(prefix="edupulse-")
+        else:
+            folder = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_stored")
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as a table that later steps read column by column. The
+    folder is new and goes when the application ends."""
+    spark = df.sparkSession
+    path = os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,8 +8,10 @@ import random
 from pyspark.sql import functions as F
 
 from edupulse.operators.analytics import activity_session_windows
-from edupulse.operators.dimensions import dimension_maintenance, judged_requests, school_audit
+from edupulse.operators.assembly import statement_assembly
+from edupulse.operators.dimensions import current_rows, dimension_maintenance, judged_requests, school_audit
 from edupulse.operators.games import game_statement_queue, server_status_summary
+from edupulse.operators.ingest import central_ingest
 from edupulse.operators.programme import kpi_sheet, pseudonym, reported_activity_check, under_pseudonyms
 from edupulse.operators.validation import statement_strict_validation
 
@@ -40,6 +42,31 @@ def test_game_events_are_queued_once_and_pass_validation(spark):
     assert [list(r.errors) for r in statement_strict_validation(landing).collect()] == [[], [], []]
 
 
+def test_assembled_statements_pass_validation(spark):
+    # Made-up fact records: one content record belongs to a known session, one does not.
+    sessions = spark.createDataFrame([("SES1", "S1", "SCH1", "D1", "P1", False, 20250102, 5)],
+                                     "session_id string, student_id string, school_id string, device_id string, platform_id string, "
+                                     "is_offline boolean, date_key int, session_duration_minutes long")
+    content = spark.createDataFrame([("C1", "SES1", "X", "P2", "Completed", 20250102, 3), ("C2", "none", "X", "P2", "Started", 20250102, 3)],
+                                    "content_usage_id string, session_id string, content_id string, platform_id string, "
+                                    "completion_status string, date_key int, time_spent_minutes long")
+    ai = spark.createDataFrame([("A1", "SES1", "AI", "MATH", "help", 20250102, 3)],
+                               "ai_usage_id string, session_id string, ai_service_id string, subject_id string, query_type string, "
+                               "date_key int, time_spent_minutes long")
+    attempts = spark.createDataFrame([("T1", "S1", "X", "Completed", 20250102, 85.0)],
+                                     "attempt_id string, student_id string, content_id string, completion_status string, date_key int, score double")
+    built = statement_assembly({"session": sessions, "content_usage": content, "ai_usage": ai, "assessment_attempt": attempts},
+                               game_statement_queue(_games(spark)))
+    rows = [(n + 1, r.record_id, "SRV", T0, r.statement) for n, r in enumerate(built.collect())]
+    landing = spark.createDataFrame(rows, "landing_id long, batch_id string, server_id string, received_at timestamp, body string")
+    errors = {rows[r.landing_id - 1][1]: list(r.errors) for r in statement_strict_validation(landing).collect()}
+    assert errors.pop("C2") == ["account_name"]
+    assert len(errors) == 7 and not any(errors.values())
+    central = {rows[r.landing_id - 1][1]: r for r in central_ingest(landing).items.collect()}
+    assert {r.outcome for r in central.values()} == {"accepted"}
+    assert (central["C1"].actor_name, central["C1"].ctx_school_id, central["C1"].ctx_platform_id) == ("S1", "SCH1", "P2")
+
+
 def test_server_status(spark):
     log = spark.createDataFrame([(1, "SRV1", "ok", T0), (2, "SRV1", "failed", T0), (3, "SRV2", "ok", T0 + dt.timedelta(days=27))],
                                 "sync_id long, server_id string, status string, synced_at timestamp")
@@ -63,7 +90,6 @@ def test_dimension_requests_apply_in_order(spark):
            for r in dimension_maintenance(requests, schools, regions, providers).collect()}
     assert got == {("school", "A"): ("a", "Private", "R1", False, True), ("school", "B"): ("b", "Community", "R1", True, True),
                    ("region", "R1"): ("r", None, None, True, False), ("provider", "P"): ("", "NGO", None, True, True)}
-    from edupulse.operators.dimensions import current_rows
     judged = judged_requests(requests, current_rows(schools, regions, providers))
     assert [r.outcome for r in judged.orderBy("request_id").collect()] == [
         "refused", "created", "exists", "updated", "refused", "created", "updated", "refused"]
