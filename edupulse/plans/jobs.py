@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.operators import (
-    analytics, dimensions, facts, games, imports, ops, programme, quality, validation,
+    analytics, dimensions, facts, games, imports, ops, programme, quality, reprocessing,
+    validation,
 )
 from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
@@ -406,6 +407,12 @@ def combined_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.combined_fact_table(facts.judge_posts(load_tables(spark, data_dir).fact_posts))
 
 
+def fact_quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    tables = {name: t.table(name) for name in reprocessing.DIMENSIONS.values()}
+    return reprocessing.fact_quarantine_reprocess(facts.judge_posts(t.fact_posts), tables)
+
+
 # --- imports, games, dimensions and programme views --------------------------------
 
 def usage_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,6 +541,12 @@ def weighted_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.weighted_indices(comps, indices.weights_table(m.tables.settings))
 
 
+def repeated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All uploads loaded into stored tables twice; the second time must add nothing."""
+    from edupulse.plans.delivery import repeated_delivery as deliver_twice
+    return deliver_twice(load_tables(spark, data_dir), output_folder(spark, "edupulse-delivery"))
+
+
 def full_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write every table; returns table names with row counts."""
     from edupulse.plans.refresh import full_model_refresh as refresh

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
 
 from edupulse.operators.facts import fact_record_ingest, fact_rows, judge_posts
+from edupulse.operators.reprocessing import fact_quarantine_reprocess
 from edupulse.operators.imports import (
     assessment_csv_import, import_error_report, import_file_counters, invalid_samples, session_csv_import,
     usage_csv_import,
@@ -146,3 +148,48 @@ def test_numbers_with_suffixes_and_text_behind_the_body_are_refused(spark):
                            ("session", json.dumps(SESSION)[:-1] + ', "school_id": "SCH9"}')])
     got = {r.post_id: r.reason for r in fact_record_ingest(posts).collect()}
     assert got == {1: "validation_failed", 2: "malformed", 3: "malformed", 4: None}
+
+
+def _one_by_one(posts, known):
+    """The same rules, one post after the other."""
+    loaded, sessions, held, first = set(), set(), [], {}
+
+    def judge(n, endpoint, body):
+        key = (endpoint, body["session_id"] if endpoint == "session" else body["content_usage_id"])
+        lacks = [f for f, ids in known.items() if f in body and body[f] not in ids]
+        if endpoint == "content_usage" and body["session_id"] not in sessions:
+            lacks.append("session_id")
+        if key in loaded:
+            return "duplicate", []
+        if lacks:
+            return "quarantined", sorted(lacks)
+        loaded.add(key)
+        if endpoint == "session":
+            sessions.add(body["session_id"])
+        return "accepted", []
+
+    for n, (endpoint, body) in enumerate(posts, 1):
+        first[n] = judge(n, endpoint, body)
+        held += [n] if first[n][0] == "quarantined" else []
+    again = {n: judge(n, *posts[n - 1]) for n in held}
+    return {n: (first[n][0], *again.get(n, first[n])) for n in first}
+
+
+def test_held_back_records_are_judged_again(spark):
+    rng = random.Random(4)
+    known = {"content_id": {"C1"}, "platform_id": {"P1"}, "school_id": {"SCH1"}, "student_id": {"STU1"}}
+    posts = []
+    for _ in range(120):  # made-up posts that often refer to something unknown or not yet loaded
+        if rng.random() < 0.4:
+            posts.append(("session", dict(SESSION, session_id=f"SES{rng.randrange(12)}", student_id=rng.choice(["STU1", "STU2"]))))
+        else:
+            posts.append(("content_usage", {
+                "content_usage_id": f"U{rng.randrange(25)}", "session_id": f"SES{rng.randrange(14)}", "platform_id": "P1",
+                "content_id": rng.choice(["C1", "C1", "C2"]), "completion_status": "Completed", "date_id": 20250101,
+                "time_spent_minutes": 3}))
+    tables = {"contents": "content_id", "platforms": "platform_id", "schools": "school_id", "students": "student_id"}
+    dimensions = {t: spark.createDataFrame([(i,) for i in known[c]], f"{c} string") for t, c in tables.items()}
+    got = {r.post_id: (r.first_outcome, r.final_outcome, list(r.missing))
+           for r in fact_quarantine_reprocess(judge_posts(_posts(spark, posts)), dimensions).collect()}
+    want = _one_by_one(posts, known)
+    assert got == want and len({x[:2] for x in want.values()}) == 5
