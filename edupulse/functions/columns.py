@@ -105,14 +105,6 @@ def pct(numerator: Column | str, denominator: Column | str, scale: int = 2,
     return out.otherwise(F.lit(default)) if default is not None else out
 
 
-def ratio_pct(numerator: Column | str, denominator: Column | str, scale: int = 2,
-              default: float | None = 0.0) -> Column:
-    """Like `pct` for non-integral operands (double arithmetic)."""
-    value = round_half_up(col(numerator).cast("double") * 100.0 / col(denominator), scale)
-    out = F.when(col(denominator) > 0, value)
-    return out.otherwise(F.lit(default)) if default is not None else out
-
-
 # --- fingerprints --------------------------------------------------------------
 
 def fingerprint(*parts: Column) -> Column:

@@ -249,8 +249,3 @@ def batch_counters(judged: DataFrame, max_batch: int = MAX_BATCH_ITEMS) -> DataF
         F.when(F.col("statements_rejected") == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
         "received_at",
     )
-
-
-def accepted_log(result: IngestResult) -> DataFrame:
-    """The accepted statements in the raw-log shape."""
-    return result.accepted.select(*ACCEPTED_COLUMNS)
