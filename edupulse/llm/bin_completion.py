@@ -250,7 +250,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = places(complete_bins(counts, capacity))
     keys = plan[:, 0] << 44 | plan[:, 1]
-    numbered = number_rows(pieces, ["length"], "_number")
+    # a full piece carries 16 KB of ids, so few rows make a large task
+    numbered = number_rows(pieces, ["length"], "_number", rows_per_task=4_000)
     names = pieces.columns
     schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
 
