@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Bytes lower-cased from A to Z only, as a table for `bytes.translate`.
@@ -75,10 +75,3 @@ def number_rows(df: DataFrame, group: list[str], into: str,
     on = [numbered[c].eqNullSafe(starts[c]) for c in [*group, "_bucket"]]
     return numbered.join(starts, on).select(
         *[numbered[c] for c in columns], (F.col("_row") + F.col("_start")).cast("long").alias(into))
-
-
-def all_of(*conditions: Column) -> Column:
-    out = F.lit(True)
-    for condition in conditions:
-        out = out & condition
-    return out
