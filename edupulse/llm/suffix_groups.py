@@ -13,6 +13,11 @@ down to what another string of the gram agrees with, and sorted by `suffix_array
 `least` bytes. Copies of a text or passage are one string there, however many
 there are.
 
+A passage that very many documents share, such as a footer, has different text
+around it in each of them, so its outermost grams come with a string per document.
+Strings of such a crowded gram are not sorted: the passage at each of their starts
+is hashed and counted, which spreads one gram over all tasks.
+
 `suffix_array` takes linear time. Its first part refines groups of suffixes from
 the largest down, until each group shares its Lyndon prefix: it looks up the
 previous smaller suffix of every member and moves that one up within its group.
@@ -39,6 +44,8 @@ from edupulse.llm.shared import stage
 GRAM = 256
 #: Bytes that are sorted together, if a single gram's strings are not more; short lists stay in the CPU's cache.
 BLOCK = 1 << 12
+#: Different strings of one gram that are sorted together in one task at most.
+CROWD = 1000
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -246,26 +253,68 @@ def spans_in_strings(strings: DataFrame, least: int) -> DataFrame:
     return strings.mapInArrow(rows, "text_key binary, start int, stop int")
 
 
+def passages_in_strings(strings: DataFrame, least: int) -> DataFrame:
+    """(gram, passage, text_key, first, start): a hash of the `least` bytes at every start in the strings."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            data = batch["bytes"].to_pylist()
+            counts = [len(string) - least + 1 for string in data]
+            hashes = [digest(string[i:i + least]) for string, n in zip(data, counts, strict=True) for i in range(n)]
+            own = batch.select(["gram", "text_key", "first"]).take(pa.array(np.repeat(np.arange(len(data)), counts)))
+            starts = own["first"].to_numpy() + np.concatenate([np.arange(n) for n in counts])
+            yield pa.RecordBatch.from_arrays(
+                [own["gram"], pa.array(np.array(hashes, np.uint64).view(np.int64)), own["text_key"], own["first"],
+                 pa.array(starts, pa.int32())], ["gram", "passage", "text_key", "first", "start"])
+
+    return strings.mapInArrow(rows, "gram long, passage long, text_key binary, first int, start int")
+
+
+def spans_of_crowded(strings: DataFrame, least: int) -> DataFrame:
+    """(text_key, start, stop): repeated bytes, from rows (gram, text_key, first, bytes) in any order.
+
+    All starts of a string lie closer together than `least` bytes, so its repeated
+    passages overlap and are one span from the first to the last.
+    """
+    passages = passages_in_strings(strings, least)
+    repeated = passages.groupBy("gram", "passage").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return (passages.join(repeated, ["gram", "passage"]).groupBy("text_key", "first")
+            .agg(F.min("start").alias("start"), (F.max("start") + least).alias("stop")).drop("first"))
+
+
+def strings_of(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
+    """(gram, text_key, first, bytes): the bytes of runs (gram, text_key, first, last)."""
+    wanted = runs.groupBy("text_key").agg(F.collect_list(F.struct("gram", "first", "last")).alias("_wanted"))
+    return (texts.select("text_key", "text").join(wanted, "text_key")
+            .select("text_key", F.explode(F.transform(
+                F.array(F.encode("text", "UTF-8")), lambda data: F.transform("_wanted", lambda run: F.struct(
+                    run["gram"].alias("gram"), run["first"].alias("first"),
+                    F.substring(data, run["first"] + 1, run["last"] - run["first"] + least).alias("bytes"))))[0])
+                .alias("run"))
+            .select("run.gram", "text_key", "run.first", "run.bytes"))
+
+
 def repeated_spans(texts: DataFrame, least: int) -> DataFrame:
     """(text_key, spans): where each text has bytes of repeated passages; spans may overlap."""
     runs = stage(runs_of(texts, least), "runs")
     often = stage(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("_n"), F.min("content").alias("_a"),
                                            F.max("content").alias("_b"))
-                  .where("_n > 1").select("gram", (F.col("_a") != F.col("_b")).alias("mixed")), "grams")
+                  .where("_n > 1").select("gram", (F.col("_a") != F.col("_b")).alias("mixed"),
+                                          (F.col("_n") > CROWD).alias("common")), "grams")
     shared = stage(runs.join(often, "gram"), "shared-runs")
-    contents = stage(shared.groupBy("gram", "content", "mixed").agg(
+    contents = stage(shared.groupBy("gram", "content", "mixed", "common").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "last")).alias("at")), "contents")
     whole = (shared.join(contents.where("copies > 1").select("gram", "content"), ["gram", "content"])
              .select("text_key", F.col("first").alias("start"), (F.col("last") + least).alias("stop")))
-    wanted = (contents.where("mixed").select("gram", "at.*").groupBy("text_key")
-              .agg(F.collect_list(F.struct("gram", "first", "last")).alias("_wanted")))
-    strings = (texts.join(wanted, "text_key").select("text_key", F.explode(F.transform(
-        F.array(F.encode("text", "UTF-8")), lambda data: F.transform("_wanted", lambda run: F.struct(
-            run["gram"].alias("gram"), run["first"].alias("first"),
-            F.substring(data, run["first"] + 1, run["last"] - run["first"] + least).alias("bytes"))))[0]).alias("run"))
-        .select("run.gram", "text_key", "run.first", "run.bytes"))
-    parts = spans_in_strings(strings.repartition("gram").sortWithinPartitions("gram"), least)
-    return whole.union(parts).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    differing = contents.where("mixed").select("gram", "at.*")
+    crowded = stage(contents.where("mixed and common").groupBy("gram").agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") > CROWD).select("gram"), "crowded-grams")
+    strings = strings_of(texts, differing.join(crowded, "gram", "left_anti"), least)
+    spans = whole.union(spans_in_strings(strings.repartition("gram").sortWithinPartitions("gram"), least))
+    if not crowded.isEmpty():
+        strings = stage(strings_of(texts, differing.join(crowded, "gram"), least), "crowded-strings")
+        spans = spans.union(spans_of_crowded(strings, least))
+    return spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, least: int = 400) -> DataFrame:

@@ -56,10 +56,7 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert len(set(group)) < len(texts) - 3
 
 
-def test_passages_that_start_twice_are_removed(spark):
-    passage = words(9, 200)[:700]
-    texts = ["left " + passage + " right", passage[100:650] + words(4, 50), "é" * 350, words(5, 300), None,
-             "ab " * 400, passage[:399], words(6, 200), words(6, 200)]
+def assert_repeats_are_removed(spark, texts):
     data = [(t or "").encode() for t in texts]
     starts = {}
     for i, text in enumerate(data):
@@ -76,6 +73,29 @@ def test_passages_that_start_twice_are_removed(spark):
         assert found[i]["n_spans"] == (np.diff(np.append(0, gone[i].astype(int))) == 1).sum()
 
 
+def test_passages_that_start_twice_are_removed(spark):
+    passage = words(9, 200)[:700]
+    texts = ["left " + passage + " right", passage[100:650] + words(4, 50), "é" * 350, words(5, 300), None,
+             "ab " * 400, passage[:399], words(6, 200), words(6, 200)]
+    assert_repeats_are_removed(spark, texts)
+
+
+def strings_to_sort(monkeypatch):
+    """The tables of strings that are sorted in tasks, filled as the operator runs."""
+    seen, sort = [], suffix_groups.spans_in_strings
+    monkeypatch.setattr(suffix_groups, "spans_in_strings", lambda strings, least: seen.append(strings) or sort(strings, least))
+    return seen
+
+
+def test_no_task_sorts_all_strings_around_a_common_passage(spark, monkeypatch):
+    footer = words(11, 200)[:600]
+    texts = [words(1000 + i, 80) + footer + words(5000 + i, 80) for i in range(1100)]
+    texts += [texts[0][-900:-100], texts[1][150:1000]]
+    seen = strings_to_sort(monkeypatch)
+    assert_repeats_are_removed(spark, texts)
+    assert seen[0].groupBy("gram").count().where("count > 1000").count() == 0
+
+
 @pytest.mark.parametrize("text", [b"", b"a", b"aaaa", b"banana", b"abcabcab", bytes(range(256)), b"\xff\x00\xff"])
 def test_suffix_array_sorts_all_suffixes(text):
     assert suffix_groups.suffix_array(text) == sorted(range(len(text)), key=lambda k: text[k:])
