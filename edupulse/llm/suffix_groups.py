@@ -283,9 +283,9 @@ def spans_of_crowded(strings: DataFrame, least: int) -> DataFrame:
 
 
 def strings_of(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
-    """(gram, text_key, first, bytes): the bytes of runs (gram, text_key, first, last)."""
+    """(gram, text_key, first, bytes): the bytes of runs (gram, text_key, first, last), each once."""
     wanted = runs.groupBy("text_key").agg(F.collect_list(F.struct("gram", "first", "last")).alias("_wanted"))
-    return (texts.select("text_key", "text").join(wanted, "text_key")
+    return (texts.select("text_key", "text").dropDuplicates(["text_key"]).join(wanted, "text_key")
             .select("text_key", F.explode(F.transform(
                 F.array(F.encode("text", "UTF-8")), lambda data: F.transform("_wanted", lambda run: F.struct(
                     run["gram"].alias("gram"), run["first"].alias("first"),

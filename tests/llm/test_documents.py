@@ -96,6 +96,13 @@ def test_no_task_sorts_all_strings_around_a_common_passage(spark, monkeypatch):
     assert seen[0].groupBy("gram").count().where("count > 1000").count() == 0
 
 
+def test_copies_of_a_text_are_sorted_once(spark, monkeypatch):
+    text = words(12, 300)
+    seen = strings_to_sort(monkeypatch)
+    assert_repeats_are_removed(spark, [text] * 40 + [text[:700] + "edited" + text[700:]])
+    assert 0 < seen[0].count() == seen[0].select("gram", "text_key", "first").distinct().count()
+
+
 @pytest.mark.parametrize("text", [b"", b"a", b"aaaa", b"banana", b"abcabcab", bytes(range(256)), b"\xff\x00\xff"])
 def test_suffix_array_sorts_all_suffixes(text):
     assert suffix_groups.suffix_array(text) == sorted(range(len(text)), key=lambda k: text[k:])
