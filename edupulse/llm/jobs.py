@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from edupulse.llm import (
     bin_completion,
+    bottom_sketches,
     containment,
+    fill_middle,
     hash_tree,
     kernel_language,
     line_runs,
@@ -84,3 +86,17 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = suffix_groups.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
+
+
+def document_fill_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as checksums of the result and of the way back."""
+    found = fill_middle.rearranged(read_table(spark, folder, "documents"), seed=7)
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document by shared four-word shingles; the smallest id of a group is kept."""
+    found = bottom_sketches.near_duplicates(read_table(spark, folder, "documents"), shingle=4)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    return found.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
