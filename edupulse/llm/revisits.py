@@ -76,15 +76,16 @@ def resolve(records: DataFrame) -> DataFrame:
     """(record_id, url_key, source_id, outcome, headers) for each revisit.
 
     `records` has record_id, url, captured_at, status and headers (a map); status
-    200 marks full responses and 304 revisits. Record ids are unique.
+    200 marks full responses and 304 revisits. Only repeated rows share a record id.
     """
     known = records.select("record_id", canonical_url(F.col("url")).alias("key"),
                            F.unix_micros("captured_at").alias("time"), "status",
                            _header_list(F.col("headers")).alias("fields"))
     pairs = latest_responses(known.where("status in (200, 304) and key is not null and time is not null")
-                             .select("key", "time", "record_id", (F.col("status") == 200).alias("full")))
+                             .select("key", "time", "record_id", (F.col("status") == 200).alias("full"))
+                             ).dropDuplicates(["record_id"])
     stored = known.where("status = 200").select(F.col("record_id").alias("source_id"),
-                                                F.col("fields").alias("stored"))
+                                                F.col("fields").alias("stored")).dropDuplicates(["source_id"])
     found = (known.where("status = 304").join(pairs, "record_id", "left").join(stored, "source_id", "left"))
     tag = [F.regexp_replace(_value(F.col(side), "etag"), r"^W/", "") for side in ("fields", "stored")]
     date = [_value(F.col(side), "last-modified") for side in ("fields", "stored")]

@@ -138,6 +138,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert found[2]["headers"] == {"etag": '"1"', "content-length": "9", "age": "5"}
 
 
+def test_repeated_captures_are_resolved_once_each(spark):
+    rows = [CAPTURES[0]] * 2 + [CAPTURES[1]] * 3
+    records = spark.createDataFrame(rows, "record_id long, url string, at long, status int, headers map<string,string>")
+    found = revisits.resolve(records.withColumn("captured_at", F.timestamp_seconds("at"))).collect()
+    assert [(r["record_id"], r["source_id"], r["outcome"]) for r in found] == [(2, 1, "resolved")] * 3
+
+
 def test_a_busy_url_is_spread_over_ranges(spark):
     rows = spark.range(4000).select(F.lit("u").alias("key"), F.col("id").alias("time"), F.col("id").alias("record_id"),
                                     (F.col("id") % 1000 == 7).alias("full"))
