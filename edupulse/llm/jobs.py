@@ -85,7 +85,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 400-byte passages that also start elsewhere."""
     found = suffix_groups.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
-                        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
+                        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+                        (F.col("n_bytes") - F.col("n_removed")).alias("kept_bytes"))
 
 
 def document_fill_middle(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,9 @@ there are.
 
 A passage that very many documents share, such as a footer, has different text
 around it in each of them, so its outermost grams come with a string per document.
-Strings of such a crowded gram are not sorted: the passage at each of their starts
-is hashed and counted, which spreads one gram over all tasks.
+Strings of such a crowded gram are not sorted: hashes of their passages are counted,
+which spreads one gram over all tasks. Only a block of starts whose common bytes occur
+again is looked at passage by passage.
 
 `suffix_array` takes linear time. Its first part refines groups of suffixes from
 the largest down, until each group shares its Lyndon prefix: it looks up the
@@ -30,7 +31,7 @@ texts are joined by their checksum, so null or repeated ids do no harm.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -46,6 +47,8 @@ GRAM = 256
 BLOCK = 1 << 12
 #: Different strings of one gram that are sorted together in one task at most.
 CROWD = 1000
+#: Starts of such a crowded gram's strings that are looked at together.
+STEP = 12
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -253,33 +256,53 @@ def spans_in_strings(strings: DataFrame, least: int) -> DataFrame:
     return strings.mapInArrow(rows, "text_key binary, start int, stop int")
 
 
-def passages_in_strings(strings: DataFrame, least: int) -> DataFrame:
-    """(gram, passage, text_key, first, start): a hash of the `least` bytes at every start in the strings."""
+def hashed_parts(strings: DataFrame, parts: Callable[[tuple], Iterator[tuple[int, int, int]]]) -> DataFrame:
+    """(gram, part, text_key, first, start): a hash of the bytes of each (start, begin, end) that `parts` gives for a row."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
-            data = batch["bytes"].to_pylist()
-            counts = [len(string) - least + 1 for string in data]
-            hashes = [digest(string[i:i + least]) for string, n in zip(data, counts, strict=True) for i in range(n)]
-            own = batch.select(["gram", "text_key", "first"]).take(pa.array(np.repeat(np.arange(len(data)), counts)))
-            starts = own["first"].to_numpy() + np.concatenate([np.arange(n) for n in counts])
+            owners, starts, hashes = [], [], []
+            for i, row in enumerate(zip(*[column.to_pylist() for column in batch.columns], strict=True)):
+                for start, begin, end in parts(row):
+                    owners.append(i)
+                    starts.append(start)
+                    hashes.append(digest(row[3][begin:end]))
+            own = batch.select(["gram", "text_key", "first"]).take(pa.array(owners, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [own["gram"], pa.array(np.array(hashes, np.uint64).view(np.int64)), own["text_key"], own["first"],
-                 pa.array(starts, pa.int32())], ["gram", "passage", "text_key", "first", "start"])
+                 pa.array(starts, pa.int32())], ["gram", "part", "text_key", "first", "start"])
 
-    return strings.mapInArrow(rows, "gram long, passage long, text_key binary, first int, start int")
+    found = strings.mapInArrow(rows, "gram long, part long, text_key binary, first int, start int")
+    often = found.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    return found.join(often, ["gram", "part"])
 
 
 def spans_of_crowded(strings: DataFrame, least: int) -> DataFrame:
     """(text_key, start, stop): repeated bytes, from rows (gram, text_key, first, bytes) in any order.
 
-    All starts of a string lie closer together than `least` bytes, so its repeated
-    passages overlap and are one span from the first to the last.
+    The starts of a string are taken in blocks, counted from the gram, so that equal passages
+    lie in blocks of the same place. What all passages of a block have in common is hashed
+    first; only where that occurs again are the passages themselves. All starts of a string
+    lie closer together than `least` bytes, so its repeated passages overlap and are one span
+    from the first to the last.
     """
-    passages = passages_in_strings(strings, least)
-    repeated = passages.groupBy("gram", "passage").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-    return (passages.join(repeated, ["gram", "passage"]).groupBy("text_key", "first")
-            .agg(F.min("start").alias("start"), (F.max("start") + least).alias("stop")).drop("first"))
+    def blocks(row: tuple) -> Iterator[tuple[int, int, int]]:
+        place = int(np.flatnonzero(gram_hashes(np.frombuffer(row[3], np.uint8)).view(np.int64) == row[0])[0])
+        for start in range(place % STEP - (STEP if place % STEP else 0), len(row[3]) - least + 1, STEP):
+            yield start, start + STEP - 1, start + least
+
+    def passages(row: tuple) -> Iterator[tuple[int, int, int]]:
+        for block in row[4]:
+            for start in range(max(0, block), min(block + STEP, len(row[3]) - least + 1)):
+                yield start, start, start + least
+
+    common = (hashed_parts(strings, blocks).groupBy("gram", "text_key", "first")
+              .agg(F.collect_list("start").alias("blocks")))
+    found = hashed_parts(strings.join(common, ["gram", "text_key", "first"])
+                         .select("gram", "text_key", "first", "bytes", "blocks"), passages)
+    return (found.groupBy("text_key", "first")
+            .agg((F.col("first") + F.min("start")).alias("start"), (F.col("first") + F.max("start") + least).alias("stop"))
+            .drop("first"))
 
 
 def strings_of(texts: DataFrame, runs: DataFrame, least: int) -> DataFrame:
