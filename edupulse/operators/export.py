@@ -7,6 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Texts come back as they were: outer spaces stay and quotes are doubled. Null is written as \\N.
+CSV_FORM = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "nullValue": "\\N", "emptyValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 EXPORT_SCHEMA = "landing_id bigint, batch_id string, server_id string, received_at timestamp, body string"
 
 
@@ -22,8 +26,5 @@ def export_landing_csv(landing: DataFrame, from_date: dt.date | str, to_date: dt
     rows = landing.where(day.between(F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")))
     ordered = rows.select("landing_id", "batch_id", "server_id", "received_at", "body") \
         .orderBy("received_at", "landing_id")
-    (ordered.coalesce(1).write.mode("overwrite").option("header", True).option("multiLine", True)
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(out_dir))
-    return (landing.sparkSession.read.schema(EXPORT_SCHEMA).option("header", True)
-            .option("multiLine", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(out_dir))
+    ordered.coalesce(1).write.mode("overwrite").options(**CSV_FORM, quoteAll=True).csv(out_dir)
+    return landing.sparkSession.read.schema(EXPORT_SCHEMA).options(**CSV_FORM).csv(out_dir)

@@ -14,23 +14,26 @@ Items are judged in arrival order (landing_id, then array position):
 
 Steps 5-7 depend on which earlier items were accepted, i.e. they form a greedy
 matching between ids and fingerprints in arrival order. `resolve_acceptance`
-computes it exactly in rounds: an item that comes first among the still-open
-items of both its fingerprint and its id is accepted, and open items sharing
-a fingerprint or id with it are then decided. Round one covers all items;
-later rounds only the few items in conflict chains.
+computes it exactly: an item that comes first among all items of both its
+fingerprint and its id is accepted, and items sharing a fingerprint or id with it
+are then decided. What stays open are the few items of conflict chains, which
+share now an id, now a fingerprint. Linked items are grouped, and each group is
+judged in arrival order.
 Everything here runs on narrow (key, fingerprint, id) columns; the statement
 payload is joined back once at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edupulse.functions.columns import TIMESTAMP_FORM, fingerprint, uuid_of
-from edupulse.session import materialize
+from edupulse.session import materialize, store
 from edupulse.sources.statements import (
     CENTRAL_CTX_KEYS, ITEM_KEYS, statement_items, with_statement_fields,
 )
@@ -43,7 +46,7 @@ ACCEPTED_COLUMNS = [
 ]
 
 # Working columns of the ingest that the stored log does not keep.
-INTERNAL_COLUMNS = ["v", "is_object", "base_reason", "_first_server", "_first_school", "batch_items",
+INTERNAL_COLUMNS = ["is_object", "base_reason", "_first_server", "_first_school", "batch_items",
                     "batch_server_id", "batch_school_id", "outcome", "reason"]
 
 
@@ -115,6 +118,46 @@ def batch_summary(narrow: DataFrame) -> DataFrame:
              F.col("_first.c").alias("batch_school_id"))
 
 
+def linked_groups(items: DataFrame) -> DataFrame:
+    """Items (seq, fp, clash_key) with `chain`, the smallest seq that shared fingerprints and ids lead to.
+
+    Each round takes the smallest chain among the neighbours and then that item's own chain, so
+    the distance covered doubles and a long chain takes few rounds.
+    """
+    found = items.withColumn("chain", F.col("seq"))
+    while True:
+        by_fp = found.groupBy("fp").agg(F.min("chain").alias("_a"))
+        by_id = found.groupBy("clash_key").agg(F.min("chain").alias("_b"))
+        near = materialize(found.join(by_fp, "fp").join(by_id, "clash_key").select(
+            "seq", "fp", "clash_key", F.col("chain").alias("_old"), F.least("_a", "_b").alias("chain")))
+        if near.where("chain <> _old").isEmpty():
+            return near.drop("_old")
+        heads = near.select(F.col("seq").alias("chain"), F.col("chain").alias("_head"))
+        found = materialize(near.join(heads, "chain").select("seq", "fp", "clash_key", F.col("_head").alias("chain")))
+
+
+def first_in_turn(items: DataFrame) -> DataFrame:
+    """(seq, fp) of items accepted when each chain is judged in arrival order.
+
+    A task holds the accepted fingerprints and ids of one chain at a time.
+    """
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chain, taken = None, set()
+        for batch in batches:
+            accepted = []
+            for own, fp, key in zip(*[batch[c].to_pylist() for c in ("chain", "fp", "clash_key")], strict=True):
+                if own != chain:
+                    chain, taken = own, set()
+                free = ("fp", fp) not in taken and ("id", key) not in taken
+                if free:
+                    taken |= {("fp", fp), ("id", key)}
+                accepted.append(free)
+            yield batch.select(["seq", "fp"]).filter(pa.array(accepted, pa.bool_()))
+
+    return materialize(items.repartition("chain").sortWithinPartitions("chain", "seq")
+                       .mapInArrow(judge, "seq decimal(38,0), fp string"))
+
+
 def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     """Decide accepted / duplicate / id_clash for valid candidate items.
 
@@ -123,7 +166,7 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
     accepted before these candidates (or None).
     Returns landing_id, position, outcome, reason.
 
-    Each round works with group minima (partially aggregated, so a
+    The work is done with group minima (partially aggregated, so a
     fingerprint copied millions of times costs no single task more than its
     share) and joins; the adaptive planner splits skewed join keys.
     """
@@ -142,22 +185,17 @@ def resolve_acceptance(cands: DataFrame, prior: DataFrame | None = None) -> Data
         open_ = c
     open_ = open_.select("seq", "fp", "clash_key")
 
-    accepted_rounds: list[DataFrame] = []
-    while True:
-        first_of_fp = open_.groupBy("fp").agg(F.min("seq").alias("seq"))
-        first_of_id = open_.groupBy("clash_key").agg(F.min("seq").alias("seq"))
-        # An item first among the open items of both its fingerprint and its id.
-        won = materialize(first_of_fp.join(first_of_id, "seq").select("seq", "fp", "clash_key"))
-        accepted_rounds.append(won.select("seq", "fp"))
-        open_ = (open_.join(won.select("fp"), "fp", "left_anti")
-                 .join(won.select("clash_key"), "clash_key", "left_anti"))
-        open_ = materialize(open_)
-        if open_.isEmpty():
-            break
-
-    accepted = accepted_rounds[0]
-    for more in accepted_rounds[1:]:
-        accepted = accepted.unionByName(more)
+    first_of_fp = open_.groupBy("fp").agg(F.min("seq").alias("seq"))
+    first_of_id = open_.groupBy("clash_key").agg(F.min("seq").alias("seq"))
+    # An item first among the open items of both its fingerprint and its id.
+    won = materialize(first_of_fp.join(first_of_id, "seq").select("seq", "fp", "clash_key"))
+    open_ = (open_.join(won.select("fp"), "fp", "left_anti")
+             .join(won.select("clash_key"), "clash_key", "left_anti"))
+    # of items with the same fingerprint and id only the first can still be accepted
+    open_ = materialize(open_.groupBy("fp", "clash_key").agg(F.min("seq").alias("seq")))
+    accepted = won.select("seq", "fp")
+    if not open_.isEmpty():
+        accepted = accepted.unionByName(first_in_turn(linked_groups(open_)))
     accepted = accepted.select("fp", F.col("seq").alias("_acc_seq"))
 
     d = c.join(accepted, "fp", "left")
@@ -205,14 +243,17 @@ def judge_items(items: DataFrame, prior: DataFrame | None = None,
 
 
 def central_ingest(landing: DataFrame, prior: DataFrame | None = None,
-                   max_batch: int = MAX_BATCH_ITEMS) -> IngestResult:
+                   max_batch: int = MAX_BATCH_ITEMS, payload: bool = True) -> IngestResult:
     """Run the central ingest over landing rows.
 
+    Bodies are parsed once: their fields are written to an intermediate table, which
+    judging and all outputs read. Without `payload` the statements' JSON is left out.
+
     `prior` (optional) is the accepted statement log of earlier runs with
     columns statement_id and event_fingerprint; duplicates and id clashes are
     then judged against it too, with no age limit.
     """
-    items = parsed_items(landing)
+    items = store(parsed_items(landing).drop("v", *([] if payload else ["payload"])), "items")
     prior_keys = None
     if prior is not None:
         prior_keys = prior.select(F.col("event_fingerprint").alias("fp"),
@@ -225,7 +266,7 @@ def central_ingest(landing: DataFrame, prior: DataFrame | None = None,
     })
     accepted = full.where(F.col("outcome") == "accepted")
     quarantine = full.where(F.col("outcome") == "rejected").select(
-        "landing_id", "position", "reason", "payload", "received_at")
+        "landing_id", "position", "reason", *(["payload"] if payload else []), "received_at")
     counters = batch_counters(full.select(
         "batch_id", "batch_items", "batch_server_id", "batch_school_id", "outcome",
         "received_at"), max_batch)

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.operators import (
-    analytics, dimensions, facts, games, imports, ops, programme, quality, reprocessing,
+    access, analytics, dimensions, facts, games, imports, ops, programme, quality, reports, reprocessing,
     validation,
 )
 from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
+from edupulse.plans import delivery
+from edupulse.plans.dimension_store import apply_requests, load_seeds
 from edupulse.plans.models import Models
 from edupulse.session import checkpoint_dir
 from edupulse.sources.tables import load_tables
@@ -416,7 +418,8 @@ def fact_quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- imports, games, dimensions and programme views --------------------------------
 
 def usage_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    return imports.usage_csv_import(load_tables(spark, data_dir).usage_files)
+    return imports.usage_csv_import(load_tables(spark, data_dir).usage_files).select(
+        "file_id", "line_number", "outcome", "student_id", "item_id", "time_spent_minutes")
 
 
 def import_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,7 +438,9 @@ def server_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dimension rows after the requests; snapshots, outcomes and the audit log are stored on the way."""
     t = load_tables(spark, data_dir)
+    apply_requests(t, output_folder(spark, "edupulse-dimensions"))
     return dimensions.dimension_maintenance(t.dimension_requests, t.schools, t.regions, t.providers)
 
 
@@ -458,6 +463,66 @@ def demo_dashboards(spark: SparkSession, data_dir: str, secret: str | None = Non
     return programme.under_pseudonyms(models(spark, data_dir).student_engagement_summary, secret)
 
 
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each dimension request, and which ones left an audit row."""
+    found = apply_requests(load_tables(spark, data_dir), output_folder(spark, "edupulse-dimensions"))
+    audit = found["audit_log"].select("request_id", F.col("action").alias("audit_action"))
+    return found["request_outcomes"].join(audit, "request_id", "left").select("request_id", "user_name", "outcome", "audit_action")
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the dimension rows, as stored."""
+    return apply_requests(load_tables(spark, data_dir), output_folder(spark, "edupulse-dimensions"))["dimension_history"]
+
+
+def reference_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reference dimensions after loading their starting rows."""
+    t = load_tables(spark, data_dir)
+    return load_seeds(spark, {"region": t.regions, "platform": t.platforms}, output_folder(spark, "edupulse-seeds"))
+
+
+def import_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refused line of all uploaded files with its errors."""
+    return delivery.import_samples(load_tables(spark, data_dir), output_folder(spark, "edupulse-imports"))
+
+
+def role_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each protected table every role would see."""
+    t = load_tables(spark, data_dir)
+    judged = facts.judge_posts(t.fact_posts)
+    protected = {f"fact_{e}": facts.fact_rows(judged, e) for e in facts.SPECS} | {"dim_student": t.students, "dim_school": t.schools}
+    return access.role_access(protected, t.schools, t.regions)
+
+
+# --- reports ---------------------------------------------------------------------
+
+def dropoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of students still learning after so many days, per school."""
+    m = models(spark, data_dir)
+    return reports.dropoff_curve(m.learning_consistency, analytics.lapsed_students(m.student_daily_engagement, "2025-06-30", 14))
+
+
+def monthly_programme_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return reports.monthly_programme_report(m.student_daily_engagement, m.tables.schools)
+
+
+def peak_parallel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.peak_parallel_sessions(session_durations(spark, data_dir))
+
+
+def activity_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the three ways of recording shows a student's activity on a day."""
+    m = models(spark, data_dir)
+    t = m.tables
+    sessions = imports.session_csv_import(t.import_files).withColumn("activity_date", F.col("session_start"))
+    attempts = imports.assessment_csv_import(t.import_files).withColumn("activity_date", F.col("attempt_date"))
+    lines = [table.where("outcome = 'inserted'").select("student_id", "school_id", "activity_date")
+             for table in (sessions, attempts, imports.usage_csv_import(t.usage_files))]
+    return reports.activity_sources(m.student_daily_engagement, facts.fact_rows(facts.judge_posts(t.fact_posts), "session"),
+                                    lines[0].union(lines[1]).union(lines[2]))
+
+
 # --- streaming -------------------------------------------------------------------
 
 def output_folder(spark: SparkSession, prefix: str) -> str:
@@ -543,8 +608,7 @@ def weighted_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploads loaded into stored tables twice; the second time must add nothing."""
-    from edupulse.plans.delivery import repeated_delivery as deliver_twice
-    return deliver_twice(load_tables(spark, data_dir), output_folder(spark, "edupulse-delivery"))
+    return delivery.repeated_delivery(load_tables(spark, data_dir), output_folder(spark, "edupulse-delivery"))
 
 
 def full_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

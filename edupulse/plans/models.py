@@ -34,9 +34,11 @@ class Models:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """The accepted statement log, written once: models read the columns they
-        need instead of parsing the landing table again."""
-        return store(self.ingest.accepted.drop(*ingest.INTERNAL_COLUMNS), "accepted")
+        """The accepted statement log without payloads, written once: models read the
+        columns they need instead of parsing the landing table again."""
+        found = ingest.central_ingest(self.tables.statement_landing, payload=False).accepted
+        checks = [c for c in found.columns if c.startswith("has_")]
+        return store(found.drop(*ingest.INTERNAL_COLUMNS, *checks), "accepted")
 
     # --- staging ---------------------------------------------------------------
     @cached_property

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from edupulse.operators import facts, imports, staging
+from edupulse.operators.ingest import INTERNAL_COLUMNS
 from edupulse.plans.models import Models
 from edupulse.sources.tables import load_tables
 
@@ -54,7 +55,7 @@ def full_model_refresh(spark: SparkSession, data_dir: str, out_dir: str) -> Data
         return written[name]
 
     result = m.ingest
-    accepted = write("raw_statements", result.accepted.drop("v"))
+    accepted = write("raw_statements", result.accepted.drop(*INTERNAL_COLUMNS))
     write("quarantine", result.quarantine)
     write("sync_log_batches", result.counters)
     judged = facts.judge_posts(m.tables.fact_posts)

@@ -4,6 +4,7 @@ rules, on the shipped tables and on small made-up inputs."""
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 
@@ -120,3 +121,26 @@ def test_strict_bodies_missing_ids_and_missing_batches(spark):
     ids = {r.landing_id: r.statement_id for r in res.accepted.collect()}
     assert ids[6] == "again" and len(ids[5]) == 36
     assert {r.batch_id: r.statements_received for r in res.counters.collect()} == {None: 1, "B": 5}
+
+
+@pytest.mark.parametrize("order", ["forward", "mixed"])
+def test_long_chains_take_few_rounds(spark, monkeypatch, order):
+    """A made-up chain of items that share now an id, now a fingerprint, against judging one by one."""
+    from edupulse.operators import ingest
+    rounds, cut = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize", lambda df: rounds.append(1) or cut(df))
+    places = list(range(2000))
+    if order == "mixed":
+        random.Random(4).shuffle(places)
+    rows = [(place, 0, f"f{i // 2}", f"k{(i + 1) // 2}") for i, place in enumerate(places)]
+    rows += [(5000 + i, 0, f"f{i}", f"new{i}") for i in range(0, 900, 7)]
+    found = ingest.resolve_acceptance(spark.createDataFrame(rows, "landing_id long, position int, fp string, clash_key string"))
+    got = {r.landing_id: r.outcome for r in found.collect()}
+    fps, keys, wanted = set(), set(), {}
+    for place, _, fp, key in sorted(rows):
+        wanted[place] = "duplicate" if fp in fps else "rejected" if key in keys else "accepted"
+        if wanted[place] == "accepted":
+            fps.add(fp)
+            keys.add(key)
+    assert got == wanted
+    assert len(rounds) < 40
