@@ -22,6 +22,7 @@ from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
 from edupulse.plans import delivery
 from edupulse.plans.dimension_store import apply_requests, load_seeds
+from edupulse.plans.game_upload import upload_games
 from edupulse.plans.models import Models
 from edupulse.session import checkpoint_dir
 from edupulse.sources.tables import load_tables
@@ -432,6 +433,12 @@ def game_statement_queue(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "outcome", "verb_id", "object_id", "fingerprint", "statement")
 
 
+def game_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All waiting game events, uploaded in ordered batches, and what the central ingest made of them."""
+    m = models(spark, data_dir)
+    return upload_games(m.tables, m.accepted, output_folder(spark, "edupulse-games"))
+
+
 def server_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return games.server_status_summary(t.sync_log, t.game_records)
@@ -542,7 +549,7 @@ def _stream_run(spark: SparkSession, data_dir: str, **options):
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     parts = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
     return run_available(spark, table if parts else data_dir, os.path.join(run, "out"), os.path.join(run, "checkpoint"),
-                         file_glob=None if parts else "statement_landing.parquet", refresh_seconds=0.0, **options)
+                         file_glob=None if parts else "statement_landing.parquet", **options)
 
 
 def statement_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
