@@ -239,7 +239,7 @@ def content_source_risk(perf: DataFrame, contents: DataFrame, providers: DataFra
         F.sum("completed_count").alias("total_completed"),
         F.avg(_dec("completion_rate_pct")).alias("_rate"),
         F.avg(_dec("avg_time_spent_minutes")).alias("_time"))
-    prov = F.broadcast(providers.select("provider_id", "provider_name", "provider_type"))
+    prov = providers.select("provider_id", "provider_name", "provider_type")
     out = agg.join(prov, "provider_id", "left").select(
         "provider_id", "provider_name", "provider_type", "school_id", "language_id",
         F.col("total_accesses").cast("bigint"), F.col("unique_students").cast("bigint"),

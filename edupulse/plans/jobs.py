@@ -21,6 +21,7 @@ from edupulse.operators import (
 from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
 from edupulse.plans import delivery
+from edupulse.plans.affected import refresh_after_syncs
 from edupulse.plans.dimension_store import apply_requests, load_seeds
 from edupulse.plans.game_upload import upload_games
 from edupulse.plans.models import Models
@@ -618,6 +619,11 @@ def repeated_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.repeated_delivery(load_tables(spark, data_dir), output_folder(spark, "edupulse-delivery"))
 
 
+def affected_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dashboards brought up to date after late sync-log rows, by rebuilding only what depends on them."""
+    return refresh_after_syncs(load_tables(spark, data_dir), output_folder(spark, "edupulse-affected"), "2025-06-01 00:00:00")
+
+
 def full_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write every table; returns table names with row counts."""
     from edupulse.plans.refresh import full_model_refresh as refresh
