@@ -16,15 +16,16 @@ SEEDS = {
         ("CT_VIDEO", "Video"), ("CT_TEXT", "Textbook"), ("CT_QUIZ", "Quiz"), ("CT_EXAM", "Exam"), ("CT_SIM", "Simulation"),
         ("CT_GAME", "Game"), ("CT_RADIO", "Radio"), ("CT_LAB", "Science Lab"), ("CT_CODE", "Coding"), ("CT_PDF", "PDF"),
         ("CT_AUDIO", "Audio")]),
-    "platform": ("platform_id string, platform_name string, platform_type string, tracking_depth string", [
-        ("PLT_OA", "Offline Academy", "Offline", "full"), ("PLT_CS", "Studio", "Offline", "full"),
-        ("PLT_GAME", "Game Apps", "Offline", "full"), ("PLT_RADIO", "Radio", "Offline", "partial"),
-        ("PLT_LAB", "Science Lab", "Offline", "full"), ("PLT_MANUAL", "Parenting Manuals", "Offline", "click_only"),
-        ("PLT_PHET", "PhET Simulations", "Offline", "partial"), ("PLT_RACHEL", "Rachel", "Offline", "click_only"),
-        ("PLT_H5P", "H5P", "Offline", "full"), ("PLT_W3", "W3Schools", "Flexible", "click_only"),
-        ("PLT_LTI", "LTI External", "Flexible", "partial"), ("PLT_SCORM", "SCORM Package", "Offline", "partial")]),
-    "ai_service": ("ai_service_id string, ai_type string, ai_scope string", [
-        ("AI_ASSIST", "AI Assistance", "CurriculumOnly"), ("AI_QUERY", "AI Query", "GeneralQuery")]),
+    "platform": ("platform_id string, platform_name string, platform_type string, tracking_depth string, "
+                 "tracking_method string, is_offline boolean, has_ai boolean", [
+        ("PLT_OA", "Offline Academy", "Offline", "full", "xapi_custom", True, False), ("PLT_CS", "Studio", "Offline", "full", "xapi_custom", True, False),
+        ("PLT_GAME", "Game Apps", "Offline", "full", "xapi_custom", True, False), ("PLT_RADIO", "Radio", "Offline", "partial", "xapi_custom", True, False),
+        ("PLT_LAB", "Science Lab", "Offline", "full", "xapi_custom", True, False), ("PLT_MANUAL", "Parenting Manuals", "Offline", "click_only", "xapi_native", True, False),
+        ("PLT_PHET", "PhET Simulations", "Offline", "partial", "scorm", True, False), ("PLT_RACHEL", "Rachel", "Offline", "click_only", "url_only", True, False),
+        ("PLT_H5P", "H5P", "Offline", "full", "xapi_native", True, False), ("PLT_W3", "W3Schools", "Flexible", "click_only", "url_only", False, False),
+        ("PLT_LTI", "LTI External", "Flexible", "partial", "lti", False, False), ("PLT_SCORM", "SCORM Package", "Offline", "partial", "scorm", True, False)]),
+    "ai_service": ("ai_service_id string, ai_type string, ai_scope string, ai_mode string", [
+        ("AI_ASSIST", "AI Assistance", "CurriculumOnly", "moodle_plugin"), ("AI_QUERY", "AI Query", "GeneralQuery", "standalone_app")]),
     "role": ("role_id string, role_name string", [
         ("ROL_STU", "Student"), ("ROL_TEA", "Teacher"), ("ROL_PRIN", "Principal"), ("ROL_VPRIN", "Vice Principal"),
         ("ROL_DEPT", "Department Head"), ("ROL_ADM", "School Admin"), ("ROL_CURR", "Curriculum Coordinator"),

@@ -22,6 +22,7 @@ from edupulse.operators import settings as settings_ops
 from edupulse.operators.ingest import ACCEPTED_COLUMNS
 from edupulse.plans import delivery
 from edupulse.plans.affected import refresh_after_syncs
+from edupulse.plans.demo import publish
 from edupulse.plans.dimension_store import apply_requests, load_seeds
 from edupulse.plans.game_upload import upload_games
 from edupulse.plans.models import Models
@@ -466,9 +467,9 @@ def reported_activity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demo_dashboards(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    """Student engagement under pseudonyms. Without a secret, each run has keys of its own."""
+    """Student engagement under pseudonyms, written with all other dashboards. Without a secret, each run has keys of its own."""
     secret = secret or spark.conf.get("edupulse.pseudonym.secret", None) or secrets.token_hex(32)
-    return programme.under_pseudonyms(models(spark, data_dir).student_engagement_summary, secret)
+    return publish(models(spark, data_dir), secret, output_folder(spark, "edupulse-demo"))["student_engagement_summary"]
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
