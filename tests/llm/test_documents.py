@@ -5,6 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 from llm.corpus import documents, no_documents, odd_documents, words
+from pyspark.sql import functions as F
 
 from edupulse.llm import line_runs, quality_trees, simhash_bytes, suffix_groups
 
@@ -56,6 +57,15 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert len(set(group)) < len(texts) - 3
 
 
+def test_fingerprint_index_is_never_broadcast(spark):
+    """Every entry stands in many lists, so even a small table of fingerprints makes an index too large for one process."""
+    entries = spark.range(100).select(F.col("id").alias("node"), F.xxhash64("id").alias("fingerprint"))
+    pairs = simhash_bytes.close_pairs(entries, 4)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def assert_repeats_are_removed(spark, texts):
     data = [(t or "").encode() for t in texts]
     starts = {}
