@@ -5,9 +5,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from edupulse.operators.facts import fact_record_ingest, fact_rows, judge_posts
-from edupulse.operators.reprocessing import fact_quarantine_reprocess
+from edupulse.operators.reprocessing import fact_quarantine_reprocess, left_join
 from edupulse.operators.imports import (
     assessment_csv_import, import_error_report, import_file_counters, invalid_samples, session_csv_import,
     usage_csv_import,
@@ -193,3 +194,20 @@ def test_held_back_records_are_judged_again(spark):
            for r in fact_quarantine_reprocess(judge_posts(_posts(spark, posts)), dimensions).collect()}
     want = _one_by_one(posts, known)
     assert got == want and len({x[:2] for x in want.values()}) == 5
+
+
+def test_posts_without_a_reference_are_dealt_out(spark):
+    """Posts that name no session match nothing, and don't all go to one task."""
+    posts = spark.range(200).select(F.col("id").alias("post_id"), F.when(F.col("id") < 5, F.col("id").cast("string")).alias("ref"))
+    known = spark.range(3).select(F.col("id").cast("string").alias("_ref"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = left_join(posts, F.col("ref"), known, "_ref").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 200 and {r["_ref"] for r in found} == {None, "0", "1", "2"}
+    assert len({r["task"] for r in found if r["ref"] is None}) > 1
