@@ -144,3 +144,9 @@ def test_long_chains_take_few_rounds(spark, monkeypatch, order):
             keys.add(key)
     assert got == wanted
     assert len(rounds) < 40
+
+
+def test_counters_come_from_outcomes_alone(spark, sf001):
+    """Batch counters need neither the bodies nor the fields of statements."""
+    counters = central_ingest(load_tables(spark, sf001).statement_landing).counters
+    assert "Join" not in counters._jdf.queryExecution().optimizedPlan().toString() and not counters.isEmpty()
