@@ -11,6 +11,7 @@ import pytest
 import brute
 from edupulse.operators.ingest import central_ingest
 from edupulse.operators.validation import receiver_validation, statement_strict_validation
+from edupulse.sources.statements import statement_items, with_statement_fields
 from edupulse.sources.tables import load_tables
 
 
@@ -150,3 +151,22 @@ def test_counters_come_from_outcomes_alone(spark, sf001):
     """Batch counters need neither the bodies nor the fields of statements."""
     counters = central_ingest(load_tables(spark, sf001).statement_landing).counters
     assert "Join" not in counters._jdf.queryExecution().optimizedPlan().toString() and not counters.isEmpty()
+
+
+def test_statement_fields_come_from_one_pass(spark):
+    # made-up statements with values of unexpected kinds
+    ctx = "https://lrs.example.net/xapi/context"
+    bodies = [{"id": 5, "actor": {"account": None}, "verb": {"id": None}, "result": {"score": {"raw": "12", "min": "x"}},
+               "context": {"extensions": {ctx: {"school_id": None, "level": {"a": 1}}}}},
+              {"id": None, "actor": "x", "verb": [], "result": 1, "context": {"extensions": {ctx: []}}}]
+    landing = spark.createDataFrame([(i, "b", "s", None, json.dumps(b)) for i, b in enumerate(bodies)],
+                                    "landing_id long, batch_id string, server_id string, received_at timestamp, body string")
+    items = with_statement_fields(statement_items(landing))
+    fields = ["statement_id", "has_actor", "has_account", "has_verb_id", "score_raw", "score_min", "ctx_level",
+              "has_ctx_school_id", "has_ctx_device_id"]
+    assert [tuple(r) for r in items.orderBy("landing_id").select(*fields).collect()] == [
+        ("5", True, True, False, 12, None, '{"a":1}', True, False), (None, True, False, False, None, None, None, False, False)]
+    texts = items.select("statement_id", "actor_name", "verb_id", "object_id", "ctx_school_id", "ctx_level")
+    lookups = [df._jdf.queryExecution().optimizedPlan().toString().count("variant_get(")
+               for df in (statement_items(landing).select("v"), texts)]
+    assert lookups[1] == lookups[0] + 1
