@@ -4,6 +4,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.corpus import documents, no_documents, odd_documents, words
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from edupulse.llm import (
     revisits,
     shared,
     token_attribution,
+    word_tokens,
 )
 
 
@@ -57,6 +59,16 @@ def test_packed_pieces_are_the_tokenizer_s_ids_without_gaps(spark):
         assert [at for at, _ in sorted(places)] == ends[:-1] and ends[-1] <= 512
 
 
+def test_words_of_a_batch_are_encoded_in_blocks(monkeypatch):
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    texts = [" ".join(f"w{i}x{k}" for k in range(500)) for i in range(60)] + [None, "É w1x1"]
+    sizes, encode = [], word_tokens.word_ids
+    monkeypatch.setattr(word_tokens, "word_ids", lambda t, found, *more: sizes.append(len(found)) or encode(t, found, *more))
+    found = [ids.tolist() for ids in word_tokens.encode_texts(tokenizer, pa.array(texts))]
+    assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert sum(sizes) > 30_000 and max(sizes) <= 20_000
+
+
 def test_token_counts_add_up_and_follow_the_rule(spark):
     path = vocabulary("byte_bpe_50k.tiktoken")
     texts = ["one line\n\n\nand another\n", "", None, words(1, 50)]
