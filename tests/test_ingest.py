@@ -170,3 +170,11 @@ def test_statement_fields_come_from_one_pass(spark):
     lookups = [df._jdf.queryExecution().optimizedPlan().toString().count("variant_get(")
                for df in (statement_items(landing).select("v"), texts)]
     assert lookups[1] == lookups[0] + 1
+
+
+def test_fingerprints_are_shuffled_as_bytes(spark):
+    landing = spark.createDataFrame([(1, "B", "S", dt.datetime(2025, 3, 1), "{}")],
+                                    "landing_id long, batch_id string, server_id string, received_at timestamp, body string")
+    items = central_ingest(landing).items.select("event_fingerprint")
+    assert "unhex(event_fingerprint" in items._jdf.queryExecution().optimizedPlan().toString()
+    assert len(items.first()["event_fingerprint"]) == 64
