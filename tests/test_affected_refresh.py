@@ -2,7 +2,8 @@
 
 import os
 
-from edupulse.plans import affected, jobs
+from edupulse.plans import affected, jobs, models
+from edupulse.plans.dimension_store import Snapshots
 from edupulse.plans.dimension_store import Snapshots
 from edupulse.sources.tables import load_tables
 
@@ -23,3 +24,14 @@ def test_late_sync_rows(spark, sf001, tmp_path):
     for name in ("platform_availability", "ingest_quality_today", "data_completeness"):
         stored = Snapshots(spark, os.path.join(str(tmp_path), name)).read()
         assert sorted(map(str, stored.collect())) == sorted(map(str, getattr(jobs, name)(spark, sf001).collect()))
+
+
+def test_accepted_log_is_written_once(spark, sf001, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(models, "store", lambda rows, name: copies.append(name) or rows)
+    monkeypatch.setattr(affected, "MADE_FROM", {"accepted": ("statement_landing",)})
+    tables = load_tables(spark, sf001)
+    assert affected.refresh(tables, str(tmp_path), {"statement_landing"}) == ["accepted"]
+    assert not copies
+    written = Snapshots(spark, str(tmp_path / "accepted")).read()
+    assert written.columns == models.Models(tables).accepted.columns and written.count() > 0
