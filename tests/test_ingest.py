@@ -178,3 +178,18 @@ def test_fingerprints_are_shuffled_as_bytes(spark):
     items = central_ingest(landing).items.select("event_fingerprint")
     assert "unhex(event_fingerprint" in items._jdf.queryExecution().optimizedPlan().toString()
     assert len(items.first()["event_fingerprint"]) == 64
+
+
+def test_keys_of_the_log_are_filtered_before_their_shuffle(spark, monkeypatch):
+    """A small batch must not have all statements accepted before it shuffled."""
+    from edupulse.operators import ingest
+    plans, cut = [], ingest.materialize
+    monkeypatch.setattr(ingest, "materialize",
+                        lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or cut(df))
+    cands = spark.createDataFrame([(5, 0, "a", "x"), (6, 0, "b", "y"), (7, 0, "c", "z"), (8, 0, "c", "w")],
+                                  "landing_id long, position int, fp string, clash_key string")
+    prior = spark.createDataFrame([("a", "k"), ("a", "l"), ("d", "y"), ("e", "m")], "fp string, clash_key string")
+    decided = ingest.resolve_acceptance(cands, prior)
+    assert {r.landing_id: r.outcome for r in decided.collect()} == {
+        5: "duplicate", 6: "rejected", 7: "accepted", 8: "duplicate"}
+    assert plans[0].count("Join LeftSemi") == 2
